@@ -44,7 +44,7 @@ def poll_items(polls: DataFrame) -> DataFrame:
     )
 
 
-def _fact_columns(items: DataFrame, tz: str) -> DataFrame:
+def fact_columns(items: DataFrame, tz: str) -> DataFrame:
     local = localize_played_at(F.col("item.played_at"), tz)
     return (items.where(F.col("item.track.id").isNotNull())
             .select(
@@ -68,7 +68,7 @@ PLAY_COLUMNS = ["listener_id", "poll_id", "pos", "unique_id", "song_id", "song_n
 
 def poll_plays(polls: DataFrame, tz: str = PLAY_TIME_ZONE) -> DataFrame:
     """Fact rows of every polled item with a track id (one per distinct poll element)."""
-    return _fact_columns(explode_items(distinct_polls(polls)), tz).select(*PLAY_COLUMNS)
+    return fact_columns(explode_items(distinct_polls(polls)), tz).select(*PLAY_COLUMNS)
 
 
 def first_plays(polls: DataFrame, tz: str = PLAY_TIME_ZONE) -> DataFrame:
@@ -77,7 +77,7 @@ def first_plays(polls: DataFrame, tz: str = PLAY_TIME_ZONE) -> DataFrame:
     Overlapping polls re-read the same plays; a play key whose local time
     repeats (the hour that daylight saving ends) keeps its first row.
     """
-    plays = _fact_columns(explode_items(polls), tz).select(*PLAY_COLUMNS)
+    plays = fact_columns(explode_items(polls), tz).select(*PLAY_COLUMNS)
     first = keep_first(plays, ["listener_id", "unique_id"], ["poll_id", "pos"])
     return first.withColumn("play_date", F.to_date("date_time_played"))
 

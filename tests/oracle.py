@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v == v.to_integral_value() else str(v)
     if isinstance(v, (dt.datetime, dt.date)):
@@ -44,7 +44,15 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.5f}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df):
@@ -62,4 +70,4 @@ def assert_same(df, tables_dir: str, sql: str):
     want = duck_rows(tables_dir, sql)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference"
     for g, w in zip(got, want):
-        assert g == w, f"Spark {g} != reference {w}"
+        assert _close(g, w), f"Spark {g} != reference {w}"

@@ -60,6 +60,7 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType | None
     inferred, which costs an extra pass over the file.
     """
     reader = (spark.read.option("header", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("multiLine", False).option("mode", "PERMISSIVE"))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)

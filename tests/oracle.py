@@ -34,12 +34,12 @@ def _norm(v):
         return str(v.normalize()) if v == v.to_integral_value() else str(v)
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple((k, _norm(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     return v
 
 
@@ -56,7 +56,7 @@ def _close(a, b) -> bool:
 
 
 def spark_rows(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+    return sorted((tuple(_norm(v) for v in tuple(r)) for r in df.collect()), key=_key)
 
 
 def duck_rows(tables_dir: str, sql: str):

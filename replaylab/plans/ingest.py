@@ -49,7 +49,7 @@ def load(polls: DataFrame, responses: DataFrame, warehouse: Warehouse,
 def snapshot_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """A new warehouse in the shared scratch folder on top of the stored tables in ``tables_dir``."""
     t = TableFolder(spark, tables_dir)
-    return Warehouse(spark, scratch_path(spark, "warehouse"), {n: t.path(n) for n in TABLES}).create()
+    return Warehouse(spark, scratch_path(spark, "warehouse"), {n: t.path(n) for n in TABLES})
 
 
 # Registered jobs over a folder of tables.

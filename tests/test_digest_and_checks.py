@@ -16,7 +16,7 @@ from replaylab.plans import digest_sql as SD
 from replaylab.plans import warehouse as PW
 from replaylab.plans import warehouse_sql as SW
 from replaylab.plans.weekly import REPORT_DATE
-from replaylab.sources import schemas
+from replaylab.sources import jdbc, schemas
 from replaylab.sources.tables import read_catalog_csv
 from tests.oracle import assert_same, duck_rows, spark_rows
 
@@ -108,6 +108,8 @@ def test_jdbc_round_trip(spark, data_root):
     for name in ("plays", "albums", "artists", "audio_features"):
         assert counts[name] == spark.read.parquet(os.path.join(tables, f"{name}.parquet")).count()
     scanned = PW.jdbc_table_scan(spark, tables, url)
-    assert scanned.rdd.getNumPartitions() > 1
+    ranged = jdbc.read_table(spark, url, "plays", partition_column="listener_id", num_partitions=4)
+    assert ranged.rdd.getNumPartitions() == 4
+    assert ranged.count() == counts["plays"]
     want = duck_rows(tables, "SELECT count(*) FROM plays p JOIN audio_features f ON p.song_id = f.song_id")
     assert scanned.count() == want[0][0]

@@ -82,3 +82,14 @@ FROM long JOIN b ON long.feature = b.feature"""
 
 CATALOG_FEATURE_SET = ("SELECT * FROM (" + GENRE_TFIDF + ")\nUNION ALL SELECT * FROM (" + SCALED_AUDIO_MEASURES
                        + ")\nUNION ALL SELECT * FROM (" + RELEASE_YEAR_ONE_HOT + ")")
+
+# Brute-force cosine over every pair of tracks sharing a feature (the reference for the blocked search).
+SIMILAR_CATALOG_TRACKS = "WITH fs AS (" + CATALOG_FEATURE_SET + """),
+v AS (SELECT id, feature, sum(value) AS value FROM fs WHERE value IS NOT NULL AND value <> 0 GROUP BY id, feature),
+n AS (SELECT id, sqrt(sum(value * value)) AS norm FROM v GROUP BY id HAVING sqrt(sum(value * value)) > 0),
+u AS (SELECT v.id, v.feature, v.value / n.norm AS value FROM v JOIN n ON v.id = n.id),
+pairs AS (SELECT a.id, b.id AS other_id, sum(a.value * b.value) AS sim
+          FROM u a JOIN u b ON a.feature = b.feature AND a.id <> b.id GROUP BY a.id, b.id)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY round(sim * 1e9) DESC, other_id) AS INTEGER) AS rank,
+       other_id, sim AS similarity
+FROM pairs QUALIFY rank <= 10"""

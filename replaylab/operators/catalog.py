@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from replaylab.session import materialize
 from replaylab.functions.columns import (artist_song_key, parse_artists, parse_genres, release_year_text,
                                          single_quoted_items)
 
@@ -37,13 +38,12 @@ def number_sorted(df: DataFrame, order: Sequence[Column], pos_col: str = "pos")
     The frame is range-partitioned and sorted; each row's index inside its
     partition comes from ``monotonically_increasing_id`` (partition id in the
     upper bits) and the partition's offset from a tiny per-partition count
-    table. The numbered frame is checkpointed so the sort, the counts and the
+    table. The numbered frame is materialised so the sort, the counts and the
     ids all come from one evaluation.
     """
-    tagged = (df.orderBy(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = materialize(df.orderBy(*order)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()), "sorted")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))

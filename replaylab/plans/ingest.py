@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from replaylab.operators import audio as A
 from replaylab.operators import loads as L
 from replaylab.operators import polls as P
-from replaylab.session import checkpoint_root, scratch_path
+from replaylab.session import checkpoint_root, materialize, scratch_path
 from replaylab.sources.tables import TableFolder
 from replaylab.sources.warehouse import TABLES, Warehouse
 
@@ -23,7 +23,7 @@ def load(polls: DataFrame, responses: DataFrame, warehouse: Warehouse,
          inserted_at: Column | None = None) -> DataFrame:
     """Append the new rows of a batch of polls to all four tables; returns rows added per table.
 
-    New rows are checkpointed (written to the shared checkpoint folder) and
+    New rows are materialised (written to the shared checkpoint folder) and
     counted before they are appended: the anti join would otherwise be
     re-evaluated against a table that already holds them. A rerun adds
     nothing; a rerun after a partial failure completes the missing tables.
@@ -38,7 +38,7 @@ def load(polls: DataFrame, responses: DataFrame, warehouse: Warehouse,
     fresh = L.rows_to_load(polls, responses, stored, inserted_at)
     counts = []
     for table in TABLES:
-        rows = fresh[table].checkpoint(eager=True)
+        rows = materialize(fresh[table], f"new-{table}")
         n = rows.count()
         if n:
             warehouse.append(table, rows)
@@ -108,7 +108,7 @@ def load_audio_features_batch(spark: SparkSession, tables_dir: str) -> DataFrame
     t = TableFolder(spark, tables_dir)
     wh = snapshot_warehouse(spark, tables_dir)
     rows = L.new_audio_features(t.polls(), t.audio_responses(), wh.read("audio_features"))
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows, "new-audio_features")
     wh.append("audio_features", rows)
     return wh.appended("audio_features")
 

@@ -34,15 +34,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     It comes from the session (``spark.checkpoint.dir`` or the context's
     checkpoint directory); jobs never invent a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir on the session "
-            "(or SparkContext.setCheckpointDir) to a folder every executor can reach"
+            "no shared checkpoint folder: start the session with spark.checkpoint.dir "
+            "(or call SparkContext.setCheckpointDir) naming a folder every executor can reach"
         )
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -51,3 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/replaylab-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (later actions never recompute the plan, and the
+    files survive lost executors) with one columnar write, where
+    ``DataFrame.checkpoint`` would evaluate an uncached plan twice.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

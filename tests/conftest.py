@@ -41,9 +41,7 @@ def spark() -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
         # Tests run on one machine, so a temporary folder stands in for the shared one.
-        folder = tempfile.mkdtemp(prefix="replaylab-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="replaylab-ckpt-"))
     yield session
 
 

@@ -10,7 +10,7 @@ from replaylab.operators import digest as D
 from replaylab.operators import history as H
 from replaylab.operators import reports as R
 from replaylab.plans.weekly import REPORT_DATE
-from replaylab.session import scratch_path
+from replaylab.session import materialize, scratch_path
 from replaylab.sources.tables import TableFolder
 
 # Backfill range of the registered history jobs: every weekly report date of
@@ -19,8 +19,14 @@ HISTORY_FIRST = dt.date(2024, 1, 1)
 
 
 def build_digest(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """The digest of every listener, from one deduplicated copy of the week.
+
+    The week's distinct plays are written once to the shared folder: every
+    section would otherwise repeat the de-duplication shuffle, since each
+    pushes its own join filters beneath it.
+    """
     t = TableFolder(spark, tables_dir)
-    window = R.plays_in_window(t.plays(), as_of)
+    window = materialize(R.plays_in_window(t.plays(), as_of), "week")
     return D.weekly_digest(window, t.artists(), t.albums(), t.audio_features(), as_of)
 
 

@@ -41,7 +41,10 @@ def number_sorted(df: DataFrame, order: Sequence[Column], pos_col: str = "pos")
     table. The numbered frame is materialised so the sort, the counts and the
     ids all come from one evaluation.
     """
-    tagged = materialize(df.orderBy(*order)
+    # A last sort key unique per input row lets range partitioning split runs of
+    # equal keys (e.g. many copies of one row) across tasks; equal rows may swap.
+    spread = df.withColumn("_tie", F.monotonically_increasing_id())
+    tagged = materialize(spread.orderBy(*order, F.asc("_tie")).drop("_tie")
                          .withColumn("_pid", F.spark_partition_id())
                          .withColumn("_mid", F.monotonically_increasing_id()), "sorted")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -29,7 +29,8 @@ def new_plays(polls: DataFrame, stored_plays: DataFrame, tz: str = PLAY_TIME_ZON
     holds the local play time, so a stored duplicate always has the same date.
     """
     candidates = first_plays(polls, tz)
-    dates = candidates.select("play_date").distinct()
+    # One row per calendar date: bounded by the calendar, so it is broadcast.
+    dates = F.broadcast(candidates.select("play_date").distinct())
     stored = stored_plays.join(dates, "play_date", "left_semi")
     return new_rows(candidates, stored, ["listener_id", "unique_id"]).select(*NEW_PLAY_COLUMNS)
 

@@ -7,6 +7,7 @@ folder (the default), or a folder of JSON Lines / CSV files with ``fmt``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from replaylab.sources import schemas
@@ -64,8 +65,10 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType | None
               .option("multiLine", False).option("mode", "PERMISSIVE"))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    # Header order decides the column positions; enforce names, not positions.
-    return reader.option("enforceSchema", False).schema(schema).csv(path)
+    # Columns are matched by header name, never by position: read the text,
+    # then cast each declared column by name (unparseable values become NULL).
+    raw = reader.csv(path)
+    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class TableFolder:

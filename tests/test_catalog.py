@@ -99,3 +99,22 @@ def test_sorted_catalog_positions_are_dense(spark, data_root):
     out = P.sorted_catalog(spark, f"{data_root}/sf0.01")
     n = out.count()
     assert out.agg(F.min("pos"), F.max("pos"), F.countDistinct("pos")).first() == (1, n, n)
+
+
+def test_csv_exports_read_by_header(spark, data_root, scratch):
+    from replaylab.sources.tables import read_artist_genres, read_track_catalog
+    tables = f"{data_root}/odd"
+    catalog = read_track_catalog(spark, f"{tables}/track_catalog.parquet")
+    genres = read_artist_genres(spark, f"{tables}/artist_genres.parquet")
+    # Exports put the columns in another order; the reader must go by the header.
+    shuffled = list(reversed(catalog.columns))
+    (catalog.select(*shuffled).write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/tracks"))
+    (genres.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/genres"))
+    back = read_track_catalog(spark, f"{scratch}/tracks", fmt="csv")
+    assert back.columns == catalog.columns
+    filled = {c: "" for c in ("name", "artists", "release_date")}
+    assert back.fillna(filled).exceptAll(catalog.fillna(filled)).count() == 0
+    gback = read_artist_genres(spark, f"{scratch}/genres", fmt="csv")
+    assert gback.exceptAll(genres).count() == 0 and genres.exceptAll(gback).count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,24 +26,32 @@ def load(polls: DataFrame, responses: DataFrame, warehouse: Warehouse,
 
     New rows are materialised (written to the shared checkpoint folder) and
     counted before they are appended: the anti join would otherwise be
-    re-evaluated against a table that already holds them. A rerun adds
-    nothing; a rerun after a partial failure completes the missing tables.
+    re-evaluated against a table that already holds them. The four tables
+    depend only on their own stored keys, so they load as concurrent jobs.
+    A rerun adds nothing; a rerun after a partial failure completes the
+    missing tables.
     """
     spark = polls.sparkSession
     checkpoint_root(spark)
-    skipped = (polls.select(F.explode("items").alias("item"))
-               .where(F.col("item.track.id").isNull()).count())
-    if skipped:
-        log.info("skipped %d polled items without a track id", skipped)
     stored = {t: warehouse.read(t) for t in TABLES}
     fresh = L.rows_to_load(polls, responses, stored, inserted_at)
-    counts = []
-    for table in TABLES:
+
+    def load_table(table: str) -> tuple[str, int]:
         rows = materialize(fresh[table], f"new-{table}")
         n = rows.count()
         if n:
             warehouse.append(table, rows)
-        counts.append((table, n))
+        return table, n
+
+    def count_skipped() -> int:
+        return (polls.select(F.explode("items").alias("item"))
+                .where(F.col("item.track.id").isNull()).count())
+
+    with ThreadPoolExecutor(max_workers=len(TABLES) + 1) as pool:
+        skipped = pool.submit(count_skipped)
+        counts = list(pool.map(load_table, TABLES))
+        if skipped.result():
+            log.info("skipped %d polled items without a track id", skipped.result())
     return spark.createDataFrame(counts, RESULT_SCHEMA)
 
 

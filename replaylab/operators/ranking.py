@@ -19,7 +19,7 @@ def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataF
 
     ``min_by`` is a declarative aggregate, so copies of a key collapse in the
     map-side partial aggregation; ``dropDuplicates`` would keep an arbitrary row.
-    Rows whose ``order`` tuple ties are interchangeable by contract.
+    Rows whose ``order`` tuple ties are treated as interchangeable.
     """
     key = list(key)
     rest = [c for c in df.columns if c not in key]

@@ -13,6 +13,14 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Post-shuffle partitions are coalesced towards this size, and scans split
+    # files into splits of about the same size, so tasks stay well inside
+    # executor memory however large the input is.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Dimension tables (albums, artists, measures) are broadcast only while their
+    # runtime size stays under this bound; beyond it joins fall back to sort-merge.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }

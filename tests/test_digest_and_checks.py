@@ -113,3 +113,10 @@ def test_jdbc_round_trip(spark, data_root):
     assert ranged.count() == counts["plays"]
     want = duck_rows(tables, "SELECT count(*) FROM plays p JOIN audio_features f ON p.song_id = f.song_id")
     assert scanned.count() == want[0][0]
+
+
+@pytest.mark.parametrize("n", [1, 3, 500])
+def test_last_n_plays_for_other_sizes(spark, data_root, n):
+    tables = f"{data_root}/odd"
+    sql = SW.LAST_N_PLAYS.replace("pos < 50", f"pos < {n}")
+    assert_same(PW.last_n_plays(spark, tables, n=n), tables, sql)

@@ -80,7 +80,9 @@ def start_daily_counts(polls: DataFrame, sightings_path: str, daily_path: str, c
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cands = play_candidates(batch).persist()
+        # Overlapping polls re-read each play many times; the log keeps one sighting per
+        # play and batch (the earliest), which still yields the overall first sighting.
+        cands = keep_first(play_candidates(batch), ["listener_id", "unique_id"], ["poll_id", "pos"]).persist()
         try:
             # The distinct local dates of one micro-batch: a short list (bounded by the
             # calendar), used as a static partition filter on the sightings log.

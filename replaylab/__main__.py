@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet (or show it).
 
-    spark-submit --py-files replaylab.zip -m replaylab top_artists /data/tables --as-of 2024-03-17 --out /out/top
+    spark-submit --py-files replaylab.zip replaylab/__main__.py top_artists /data/tables --as-of 2024-03-17 --out /out/top
     python -m replaylab listener_top_songs_by_minutes /data/tables --k 10 --show 20
 """
 

@@ -18,7 +18,7 @@ from replaylab.operators.polls import explode_items, fact_columns
 from replaylab.operators.ranking import keep_first
 from replaylab.plans.ingest import load
 from replaylab.sources import schemas
-from replaylab.sources.warehouse import Warehouse
+from replaylab.sources.warehouse import Warehouse, cluster_for_partitioned_write
 
 
 def read_poll_stream(spark: SparkSession, folder: str, pattern: str | None = None,
@@ -89,10 +89,12 @@ def start_daily_counts(polls: DataFrame, sightings_path: str, daily_path: str, c
             dates = [r.play_date for r in cands.select("play_date").distinct().collect()]
             if not dates:
                 return
-            cands.write.mode("append").partitionBy("play_date").parquet(sightings_path)
+            (cluster_for_partitioned_write(cands, ["play_date"], "listener_id")
+             .write.mode("append").partitionBy("play_date").parquet(sightings_path))
             sightings = (spark.read.schema(CANDIDATE_SCHEMA).parquet(sightings_path)
                          .where(F.col("play_date").isin(dates)))
-            (daily_counts(sightings).write.mode("overwrite")
+            daily = cluster_for_partitioned_write(daily_counts(sightings), ["play_date"], "listener_id")
+            (daily.write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("play_date").parquet(daily_path))
         finally:

@@ -1,8 +1,10 @@
 """Weekly listening reports over the warehouse, overall or per listener.
 
 Every report starts from :func:`plays_in_window` (the deduplicated plays of
-the eight-date window) so that a job computing several reports shares one
-scan and one de-duplication exchange. Each report takes ``by``: ``()`` gives
+the eight-date window). A job computing several reports should write that
+window once and pass the written table to each of them (as the weekly
+digest does): each report pushes its own join filters beneath the
+de-duplication, so Spark would not share it. Each report takes ``by``: ``()`` gives
 the single-listener report of the original application, ``("listener_id",)``
 gives it for every listener in one job.
 

@@ -57,3 +57,22 @@ def weekly_listening_history(spark: SparkSession, tables_dir: str, first=HISTORY
 def weekly_top_songs_history(spark: SparkSession, tables_dir: str, first=HISTORY_FIRST, last=REPORT_DATE,
                              k: int = 5) -> DataFrame:
     return H.weekly_top_songs_history(TableFolder(spark, tables_dir).plays(), first, last, k)
+
+
+def publish_week(spark: SparkSession, tables_dir: str, out_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """The scheduled weekly run: build the digest once, then write it, its HTML and the posts.
+
+    Writes ``<out_dir>/digest`` (Parquet), ``<out_dir>/html`` and ``<out_dir>/posts`` (JSON
+    records, one per listener or post) and returns the number of records in each.
+    """
+    digest = materialize(build_digest(spark, tables_dir, as_of), "digest")
+    outputs = {
+        "digest": (digest, "parquet"),
+        "html": (D.digest_html(digest, as_of), "json"),
+        "posts": (D.social_posts(digest), "json"),
+    }
+    counts = []
+    for name, (df, fmt) in outputs.items():
+        df.write.mode("overwrite").format(fmt).save(f"{out_dir}/{name}")
+        counts.append((name, spark.read.format(fmt).load(f"{out_dir}/{name}").count()))
+    return spark.createDataFrame(counts, "output string, records bigint")

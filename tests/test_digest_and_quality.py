@@ -120,3 +120,11 @@ def test_last_n_plays_for_other_sizes(spark, data_root, n):
     tables = f"{data_root}/odd"
     sql = SW.LAST_N_PLAYS.replace("pos < 50", f"pos < {n}")
     assert_same(PW.last_n_plays(spark, tables, n=n), tables, sql)
+
+
+def test_publish_week_writes_all_outputs(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    counts = dict(spark_rows(PD.publish_week(spark, tables, f"{scratch}/week")))
+    n = PD.weekly_digest(spark, tables).count()
+    assert counts["digest"] == counts["html"] == n > 0
+    assert counts["posts"] >= n

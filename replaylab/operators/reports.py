@@ -56,6 +56,28 @@ def plays_in_window(plays: DataFrame, as_of: dt.date | str, days: int = 7) -> Da
     return window.distinct()
 
 
+MEASURE_COLUMNS = ("acousticness", "danceability", "energy", "liveness", "loudness", "tempo", "valence",
+                   "speechiness", "instrumentalness")
+
+
+def enrich_window(window: DataFrame, artists: DataFrame, albums: DataFrame, features: DataFrame) -> DataFrame:
+    """The window left-joined once to its three dimensions, with a ``_found`` flag per dimension.
+
+    Reports given this frame filter on the flags instead of joining again, so
+    a job computing many reports joins each dimension once (dimension keys
+    are unique, so the left joins never multiply plays).
+    """
+    a = artists.select("artist_id", "artist_name", F.lit(True).alias("_artist_found"))
+    al = albums.select("album_id", "album_name", "release_date", F.col("url").alias("album_url"),
+                       F.col("image_url").alias("album_cover"), F.lit(True).alias("_album_found"))
+    f = features.select("song_id", *MEASURE_COLUMNS, F.lit(True).alias("_features_found"))
+    return window.join(a, "artist_id", "left").join(al, "album_id", "left").join(f, "song_id", "left")
+
+
+def _found(window: DataFrame, flag: str) -> DataFrame | None:
+    return window.where(F.col(flag)) if flag in window.columns else None
+
+
 def _select(df: DataFrame, by: Sequence[str], *cols: str) -> DataFrame:
     return df.select(*by, "rank", *cols)
 
@@ -77,6 +99,9 @@ def top_songs_by_minutes(window: DataFrame, k: int | None = 5, by: Sequence[str]
 
 def _with_artist(window: DataFrame, artists: DataFrame) -> DataFrame:
     # Inner join: plays whose artist_id names no artist (compilations) drop out.
+    found = _found(window, "_artist_found")
+    if found is not None:
+        return found
     return window.join(artists.select("artist_id", "artist_name"), "artist_id", "inner")
 
 
@@ -98,6 +123,9 @@ def top_artists(window: DataFrame, artists: DataFrame, k: int | None = 5, by: Se
 
 
 def _with_album(window: DataFrame, albums: DataFrame, *cols: str) -> DataFrame:
+    found = _found(window, "_album_found")
+    if found is not None:
+        return found
     return window.join(albums.select("album_id", *cols), "album_id", "inner")
 
 
@@ -112,9 +140,11 @@ def top_albums(window: DataFrame, albums: DataFrame, k: int | None = 10, by: Seq
 def top_albums_with_art(window: DataFrame, albums: DataFrame, k: int | None = 3,
                         by: Sequence[str] = ()) -> DataFrame:
     """Albums by number of plays, kept apart by name, link and cover."""
-    art = albums.select("album_id", "album_name", F.col("url").alias("album_url"),
-                        F.col("image_url").alias("album_cover"))
-    j = window.drop("url").join(art, "album_id", "inner")
+    j = _found(window, "_album_found")
+    if j is None:
+        art = albums.select("album_id", "album_name", F.col("url").alias("album_url"),
+                            F.col("image_url").alias("album_cover"))
+        j = window.drop("url").join(art, "album_id", "inner")
     g = (j.groupBy(*by, "album_name", "album_url", "album_cover")
          .agg(F.count(F.lit(1)).cast("int").alias("number_plays")))
     order = [F.desc("number_plays"), F.asc_nulls_last("album_name"), F.asc_nulls_last("album_url"),
@@ -148,6 +178,9 @@ def _measure_order(measure: str, ascending: bool) -> list[Column]:
 
 def _measured(window: DataFrame, artists: DataFrame, features: DataFrame, measure: str) -> DataFrame:
     j = _with_artist(window, artists)
+    found = _found(j, "_features_found")
+    if found is not None:
+        return found
     return j.join(features.select("song_id", measure), "song_id", "inner")
 
 
@@ -184,8 +217,11 @@ def top_danceable_with_art(window: DataFrame, artists: DataFrame, features: Data
     """
     measure = "danceability"
     j = _measured(window, artists, features, measure)
-    known = albums.select("album_id", F.col("album_id").alias("_known"))
-    j = j.join(known, "album_id", "left")
+    if "_album_found" in j.columns:
+        j = j.withColumn("_known", F.when(F.col("_album_found"), F.col("album_id")))
+    else:
+        known = albums.select("album_id", F.col("album_id").alias("_known"))
+        j = j.join(known, "album_id", "left")
     triples = j.groupBy(*by, "song_name", "artist_name", measure).agg(F.min("_known").alias("_album"))
     ranked = top_k(triples, _measure_order(measure, False), k, by)
     art = albums.select(F.col("album_id").alias("_album"), F.col("url").alias("album_url"),

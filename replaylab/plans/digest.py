@@ -19,14 +19,16 @@ HISTORY_FIRST = dt.date(2024, 1, 1)
 
 
 def build_digest(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE) -> DataFrame:
-    """The digest of every listener, from one deduplicated copy of the week.
+    """The digest of every listener, from one deduplicated, dimension-joined copy of the week.
 
-    The week's distinct plays are written once to the shared folder: every
-    section would otherwise repeat the de-duplication shuffle, since each
-    pushes its own join filters beneath it.
+    The week's distinct plays, joined once to artists, albums and measures,
+    are written to the shared folder: every section would otherwise repeat
+    the de-duplication shuffle (each pushes its own join filters beneath it)
+    and its own dimension joins.
     """
     t = TableFolder(spark, tables_dir)
-    window = materialize(R.plays_in_window(t.plays(), as_of), "week")
+    week = R.enrich_window(R.plays_in_window(t.plays(), as_of), t.artists(), t.albums(), t.audio_features())
+    window = materialize(week, "week")
     return D.weekly_digest(window, t.artists(), t.albums(), t.audio_features(), as_of)
 
 

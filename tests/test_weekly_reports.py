@@ -45,3 +45,24 @@ def test_report_matches_reference(spark, data_root, name, job, sql):
     for folder in ("sf0.01", "odd"):
         tables = f"{data_root}/{folder}"
         assert_same(job(spark, tables), tables, sql)
+
+
+def test_reports_on_the_enriched_week_equal_plain_reports(spark, data_root):
+    from replaylab.operators import reports as RO
+    from replaylab.sources.tables import TableFolder
+    from tests.oracle import spark_rows
+
+    t = TableFolder(spark, f"{data_root}/odd")
+    plain = RO.plays_in_window(t.plays(), AS_OF)
+    rich = RO.enrich_window(plain, t.artists(), t.albums(), t.audio_features())
+    by = ("listener_id",)
+    for report in (
+        lambda w: RO.top_songs_by_plays(w, t.artists(), 5, by),
+        lambda w: RO.top_artists(w, t.artists(), 5, by),
+        lambda w: RO.top_albums(w, t.albums(), 10, by),
+        lambda w: RO.top_albums_with_art(w, t.albums(), 4, by),
+        lambda w: RO.top_decades(w, t.albums(), by),
+        lambda w: RO.top_loudness(w, t.artists(), t.audio_features(), 5, True, by),
+        lambda w: RO.top_danceable_with_art(w, t.artists(), t.audio_features(), t.albums(), 5, by),
+    ):
+        assert spark_rows(report(rich)) == spark_rows(report(plain))

@@ -118,3 +118,12 @@ def test_csv_exports_read_by_header(spark, data_root, scratch):
     assert back.fillna(filled).exceptAll(catalog.fillna(filled)).count() == 0
     gback = read_artist_genres(spark, f"{scratch}/genres", fmt="csv")
     assert gback.exceptAll(genres).count() == 0 and genres.exceptAll(gback).count() == 0
+
+
+def test_feature_vectors_per_track(spark, data_root):
+    long = P.catalog_feature_set(spark, f"{data_root}/odd")
+    vectors = X.to_vectors(long)
+    non_null = long.where(F.col("value").isNotNull())
+    assert vectors.count() == non_null.select("id").distinct().count()
+    sizes = vectors.select(F.sum(F.size("features"))).first()[0]
+    assert sizes == non_null.count()

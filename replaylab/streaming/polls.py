@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from replaylab.functions.columns import minutes
+from replaylab.functions.columns import PLAY_TIME_ZONE, minutes
 from replaylab.operators.polls import explode_items, fact_columns
 from replaylab.operators.ranking import keep_first
 from replaylab.plans.ingest import load
@@ -55,7 +55,7 @@ CANDIDATE_SCHEMA = ("listener_id bigint, unique_id string, poll_id bigint, pos i
 
 def play_candidates(polls: DataFrame) -> DataFrame:
     """Every polled play with its sighting (poll_id, pos), local date and duration."""
-    facts = fact_columns(explode_items(polls), "America/New_York")
+    facts = fact_columns(explode_items(polls), PLAY_TIME_ZONE)
     return facts.select("listener_id", "unique_id", "poll_id", "pos", "duration_ms",
                         F.to_date("date_time_played").alias("play_date"))
 

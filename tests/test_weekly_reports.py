@@ -66,3 +66,28 @@ def test_reports_on_the_enriched_week_equal_plain_reports(spark, data_root):
         lambda w: RO.top_danceable_with_art(w, t.artists(), t.audio_features(), t.albums(), 5, by),
     ):
         assert spark_rows(report(rich)) == spark_rows(report(plain))
+
+
+def test_listener_rows_equal_the_report_on_that_listeners_plays(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from replaylab.operators import reports as RO
+    from replaylab.sources.tables import TableFolder
+    from tests.oracle import spark_rows
+
+    t = TableFolder(spark, f"{data_root}/odd")
+    window = RO.plays_in_window(t.plays(), AS_OF)
+    busiest = [r.listener_id for r in window.groupBy("listener_id").count()
+               .orderBy(F.desc("count"), "listener_id").limit(3).collect()]
+    reports = [
+        lambda w, by: RO.top_songs_by_minutes(w, 5, by),
+        lambda w, by: RO.top_artists(w, t.artists(), 5, by),
+        lambda w, by: RO.top_decades(w, t.albums(), by),
+        lambda w, by: RO.top_danceable_with_art(w, t.artists(), t.audio_features(), t.albums(), 5, by),
+    ]
+    for report in reports:
+        per_listener = report(window, ("listener_id",))
+        for lid in busiest:
+            mine = per_listener.where(F.col("listener_id") == lid).drop("listener_id")
+            alone = report(window.where(F.col("listener_id") == lid), ())
+            assert spark_rows(mine) == spark_rows(alone)

@@ -62,9 +62,10 @@ def decade_label(year: Column | str) -> Column:
 
 
 # Quoted-list patterns of the catalogue exports: a single-quoted item, and
-# the shortest double-quoted item used when a name holds an apostrophe.
+# the shortest double-quoted item used when a name holds an apostrophe
+# (line breaks included, hence a negated class rather than a lazy dot).
 SINGLE_QUOTED = r"'([^']*)'"
-DOUBLE_QUOTED = r'"(.*?)"'
+DOUBLE_QUOTED = r'"([^"]*)"'
 EITHER_QUOTED = r"""'([^']*)'|"([^"]*)\""""
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 SINGLE = r"'([^']*)'"
-DOUBLE = r'"(.*?)"'
+DOUBLE = r'"([^"]*)"'
 
 _SINGLE_SQL = SINGLE.replace("'", "''")
 _DOUBLE_SQL = DOUBLE

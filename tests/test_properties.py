@@ -49,3 +49,27 @@ def test_decades_match_python(spark, dates):
         year = int(head) if head and re.fullmatch(r"[0-9]+", head) else None
         want = f"{year - year % 10}'s" if year is not None and 1940 <= year <= 2029 else "Other"
         assert got[i] == want
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=946684800000, max_value=1893456000000), st.booleans()),
+                min_size=1, max_size=40))
+def test_local_time_and_key_match_zoneinfo(spark, instants):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    from replaylab.functions.columns import localize_played_at, play_unique_id
+
+    def landed(ms, with_fraction):
+        t = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+        return t.strftime("%Y-%m-%dT%H:%M:%S") + (f".{t.microsecond // 1000:03d}" if with_fraction else "") + "Z"
+
+    texts = [landed(ms, f) for ms, f in instants]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(texts)], "i int, s string")
+    local = localize_played_at("s")
+    got = {r.i: (r.t, r.k) for r in df.select("i", local.alias("t"), play_unique_id(F.lit("x"), local).alias("k")).collect()}
+    for i, s in enumerate(texts):
+        instant = dt.datetime.fromisoformat(s.replace("Z", "+00:00"))
+        wall = instant.astimezone(ZoneInfo("America/New_York")).replace(tzinfo=None)
+        seconds = (wall - dt.datetime(1970, 1, 1)) // dt.timedelta(seconds=1)
+        assert got[i] == (wall, f"x-{seconds}")

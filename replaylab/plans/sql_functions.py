@@ -108,6 +108,26 @@ def hours_sql(per_listener: bool) -> str:
             f"RETURN WITH {WINDOW} SELECT {HOURS} AS total_time_listened_hrs FROM w")
 
 
+def danceable_with_art_sql(per_listener: bool, k: int = 5) -> str:
+    """The most danceable triples, each with the link and cover of the least known album played."""
+    by = "listener_id, " if per_listener else ""
+    part = "PARTITION BY listener_id " if per_listener else ""
+    fname = ("listener_" if per_listener else "") + "top_danceable_with_art"
+    ret = (("listener_id BIGINT, " if per_listener else "") + "rank INT, song_name STRING, artist_name STRING, "
+           "danceability DECIMAL(5,3), album_url STRING, album_cover STRING")
+    r_by = "r.listener_id, " if per_listener else ""
+    body = (f"WITH {WINDOW}, "
+            f"g AS (SELECT {by.replace('listener_id', 'w.listener_id')}w.song_name, a.artist_name, f.danceability, "
+            "min(al.album_id) AS pick FROM w JOIN artists a ON w.artist_id = a.artist_id "
+            "JOIN audio_features f ON w.song_id = f.song_id LEFT JOIN albums al ON w.album_id = al.album_id "
+            f"GROUP BY {by.replace('listener_id', 'w.listener_id')}w.song_name, a.artist_name, f.danceability), "
+            f"r AS (SELECT *, CAST(row_number() OVER ({part}ORDER BY danceability DESC NULLS FIRST, "
+            "song_name ASC NULLS LAST, artist_name ASC NULLS LAST) AS INT) AS rank FROM g) "
+            f"SELECT {r_by}r.rank, r.song_name, r.artist_name, r.danceability, al.url AS album_url, "
+            f"al.image_url AS album_cover FROM r LEFT JOIN albums al ON r.pick = al.album_id WHERE r.rank <= {k}")
+    return f"CREATE OR REPLACE TEMPORARY FUNCTION {fname}(as_of DATE) RETURNS TABLE ({ret}) RETURN {body}"
+
+
 def register(spark: SparkSession, tables_dir: str) -> list[str]:
     """Create the warehouse views and every report function; returns the function names."""
     t = TableFolder(spark, tables_dir)
@@ -120,6 +140,8 @@ def register(spark: SparkSession, tables_dir: str) -> list[str]:
         for name in REPORTS:
             spark.sql(function_sql(name, per_listener))
             names.append(("listener_" if per_listener else "") + name)
+        spark.sql(danceable_with_art_sql(per_listener))
+        names.append(("listener_" if per_listener else "") + "top_danceable_with_art")
     return names
 
 

@@ -30,6 +30,8 @@ PAIRS = [
     ("listener_top_loudness", lambda sp, d: W.listener_top_loudness(sp, d)),
     ("top_valence", lambda sp, d: W.top_valence(sp, d)),
     ("listener_top_valence", lambda sp, d: W.listener_top_valence(sp, d)),
+    ("top_danceable_with_art", lambda sp, d: W.top_danceable_with_art(sp, d)),
+    ("listener_top_danceable_with_art", lambda sp, d: W.listener_top_danceable_with_art(sp, d)),
 ]
 
 

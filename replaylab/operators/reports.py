@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from replaylab.functions.columns import decade_label, hours, minutes, release_year
 from replaylab.operators.ranking import top_k
+from replaylab.sources.schemas import MEASURES
 
 
 def _as_date(as_of: dt.date | str) -> dt.date:
@@ -56,10 +57,6 @@ def plays_in_window(plays: DataFrame, as_of: dt.date | str, days: int = 7) -> Da
     return window.distinct()
 
 
-MEASURE_COLUMNS = ("acousticness", "danceability", "energy", "liveness", "loudness", "tempo", "valence",
-                   "speechiness", "instrumentalness")
-
-
 def enrich_window(window: DataFrame, artists: DataFrame, albums: DataFrame, features: DataFrame) -> DataFrame:
     """The window left-joined once to its three dimensions, with a ``_found`` flag per dimension.
 
@@ -70,7 +67,7 @@ def enrich_window(window: DataFrame, artists: DataFrame, albums: DataFrame, feat
     a = artists.select("artist_id", "artist_name", F.lit(True).alias("_artist_found"))
     al = albums.select("album_id", "album_name", "release_date", F.col("url").alias("album_url"),
                        F.col("image_url").alias("album_cover"), F.lit(True).alias("_album_found"))
-    f = features.select("song_id", *MEASURE_COLUMNS, F.lit(True).alias("_features_found"))
+    f = features.select("song_id", *MEASURES, F.lit(True).alias("_features_found"))
     return window.join(a, "artist_id", "left").join(al, "album_id", "left").join(f, "song_id", "left")
 
 

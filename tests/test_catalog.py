@@ -127,3 +127,11 @@ def test_feature_vectors_per_track(spark, data_root):
     assert vectors.count() == non_null.select("id").distinct().count()
     sizes = vectors.select(F.sum(F.size("features"))).first()[0]
     assert sizes == non_null.count()
+
+
+def test_chosen_features_as_columns(spark):
+    long = spark.createDataFrame([("a", "genre|pop", 1.0), ("a", "energy", None), ("b", "year|1999", 0.5)],
+                                 "id string, feature string, value double")
+    wide = {r.id: r.asDict() for r in X.to_columns(long, ["genre|pop", "energy", "year|1999"]).collect()}
+    assert wide["a"] == {"id": "a", "genre|pop": 1.0, "energy": None, "year|1999": 0.0}
+    assert wide["b"] == {"id": "b", "genre|pop": 0.0, "energy": 0.0, "year|1999": 0.5}

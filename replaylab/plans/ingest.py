@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,16 @@ def load(polls: DataFrame, responses: DataFrame, warehouse: Warehouse,
     """
     spark = polls.sparkSession
     checkpoint_root(spark)
+    # The batch feeds five jobs; keep it for the duration of the load (spilling if needed).
+    polls = polls.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _load(spark, polls, responses, warehouse, inserted_at)
+    finally:
+        polls.unpersist()
+
+
+def _load(spark: SparkSession, polls: DataFrame, responses: DataFrame, warehouse: Warehouse,
+          inserted_at: Column | None) -> DataFrame:
     stored = {t: warehouse.read(t) for t in TABLES}
     fresh = L.rows_to_load(polls, responses, stored, inserted_at)
 

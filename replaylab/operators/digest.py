@@ -98,6 +98,7 @@ def _table(section: str, title: str, headers: tuple[str, ...], fields: tuple[str
 def digest_html(digest: DataFrame, as_of: dt.date | str) -> DataFrame:
     """listener_id, subject, plain text and HTML of each listener's digest; data values escaped."""
     d = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    # Subject line of the weekly message: a fixed title and the report date.
     subject = F.lit(f"Weekly Roundup - {d.isoformat()}")
     text = F.concat(F.lit("Your listening week from "), F.date_format("period_start", "yyyy-MM-dd"),
                     F.lit(" to "), F.date_format("period_end", "yyyy-MM-dd"), F.lit("."))

@@ -99,19 +99,55 @@ def catalog_with_genres(catalog: DataFrame, artist_genres: DataFrame) -> DataFra
     )
 
 
+def value_positions(df: DataFrame, col: str) -> DataFrame:
+    """Distinct non-null values of ``col`` with the 0-based range [start, end) they hold in sorted order.
+
+    Equal values are counted map-side, the distinct values are range-sorted,
+    and running counts come from per-partition offsets, so no task ever holds
+    more than its share of the distinct values.
+    """
+    counts = (df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
+              .groupBy("x").agg(F.count(F.lit(1)).alias("c")))
+    tagged = materialize(counts.orderBy("x").withColumn("_pid", F.spark_partition_id()), "value-counts")
+    totals = tagged.groupBy("_pid").agg(F.sum("c").alias("_n"))
+    offsets = totals.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
+    running = F.sum("c").over(Window.partitionBy("_pid").orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
+    ends = tagged.withColumn("_run", running).join(F.broadcast(offsets), "_pid")
+    return ends.select("x", "c", (F.col("_offset") + F.col("_run")).alias("end")).withColumn(
+        "start", F.col("end") - F.col("c"))
+
+
+def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Quantiles interpolated between neighbours at 0-based position q(n-1), as one row.
+
+    Only the values at the two neighbouring positions of each quantile are
+    picked out of the positioned distinct values; all NULL when there are none.
+    """
+    pos = value_positions(df, col)
+    n = pos.agg(F.sum("c")).scalar()
+    picks = []
+    for q, name in zip(qs, names):
+        at = F.lit(q) * (n - 1)
+        lo, hi = F.floor(at), F.ceil(at)
+        picks += [F.max(F.when((F.col("start") <= lo) & (lo < F.col("end")), F.col("x"))).alias(f"{name}_lo"),
+                  F.max(F.when((F.col("start") <= hi) & (hi < F.col("end")), F.col("x"))).alias(f"{name}_hi"),
+                  F.first(at - lo).alias(f"{name}_frac")]
+    row = pos.agg(*picks)
+    return row.select(*[(F.col(f"{m}_lo") + F.col(f"{m}_frac") * (F.col(f"{m}_hi") - F.col(f"{m}_lo"))).alias(m)
+                        for m in names])
+
+
 def describe(df: DataFrame, col: str) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of a numeric column.
 
-    ``percentile`` is exact and interpolates between neighbours; it keeps one
-    counter per distinct value, which suits bounded scores such as popularity.
+    The quartiles are exact and computed without gathering the distinct
+    values in one place (see :func:`exact_quantiles`).
     """
     x = F.col(col).cast("double")
-    return df.agg(
-        F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-        F.min(x).alias("min"),
-        F.percentile(x, F.lit(0.25)).alias("p25"), F.percentile(x, F.lit(0.5)).alias("p50"),
-        F.percentile(x, F.lit(0.75)).alias("p75"), F.max(x).alias("max"),
-    )
+    stats = df.agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+                   F.min(x).alias("min"), F.max(x).alias("max"), F.lit(1).alias("_one"))
+    quartiles = exact_quantiles(df, col, (0.25, 0.5, 0.75), ("p25", "p50", "p75")).withColumn("_one", F.lit(1))
+    return stats.join(quartiles, "_one").select("n", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def approx_quartiles(df: DataFrame, col: str, rank_error: float = 0.001) -> DataFrame:

@@ -73,3 +73,25 @@ def test_local_time_and_key_match_zoneinfo(spark, instants):
         wall = instant.astimezone(ZoneInfo("America/New_York")).replace(tzinfo=None)
         seconds = (wall - dt.datetime(1970, 1, 1)) // dt.timedelta(seconds=1)
         assert got[i] == (wall, f"x-{seconds}")
+
+
+def _interpolated(values, q):
+    values = sorted(values)
+    if not values:
+        return None
+    pos = q * (len(values) - 1)
+    lo, hi = int(pos // 1), int(-(-pos // 1))
+    return values[lo] + (pos - lo) * (values[hi] - values[lo])
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=-50, max_value=50)), max_size=60))
+def test_exact_quantiles_match_python(spark, values):
+    from replaylab.operators.catalog import exact_quantiles
+
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = exact_quantiles(df, "v", (0.0, 0.25, 0.5, 0.9, 1.0), ("a", "b", "c", "d", "e")).first()
+    present = [float(v) for v in values if v is not None]
+    for name, q in zip("abcde", (0.0, 0.25, 0.5, 0.9, 1.0)):
+        want = _interpolated(present, q)
+        assert (got[name] is None) if want is None else abs(got[name] - want) < 1e-9

@@ -98,7 +98,12 @@ def exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     heads = (named.where("position = 0").withColumnRenamed("name", "block_name").join(long_names, "document", "left")
              .withColumn("name", F.coalesce("name", "block_name")))
     order = F.struct((-F.col("n_chars")).alias("longest"), F.col("doc_id").isNull().alias("nameless"), "doc_id", "document")
-    groups = heads.groupBy("n_blocks", "name").agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
-    return heads.join(groups, ["n_blocks", "name"]).select(
-        "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-        (F.col("document") == F.col("best.document")).alias("kept"), "text_sha256")
+    # Only groups of several documents are written and joined back; read from a table
+    # of their own, the documents of a very large group can be split among tasks.
+    groups = materialize(heads.groupBy("n_blocks", "name").agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
+                         .where("group_size > 1"), "copies")
+    alone = F.col("best").isNull()
+    return heads.join(groups, ["n_blocks", "name"], "left").select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        (alone | (F.col("document") == F.col("best.document"))).alias("kept"), "text_sha256")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylab.llm import decontamination, exact_dedup, mixing, sharding, simhash
+from replaylab.llm import decontamination, exact_dedup, line_dedup, mixing, sharding, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,8 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct line of the documents: where it stands first, its copies, links and class."""
+    return line_dedup.line_classes(_table(spark, tables_dir, "documents"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylab.llm import decontamination, exact_dedup, line_dedup, mixing, sharding, simhash
+from replaylab.llm import decontamination, exact_dedup, language_id, licenses, line_dedup, mixing, secret_scan, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,39 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct line of the documents: where it stands first, its copies, links and class."""
     return line_dedup.line_classes(_table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: how many of each known form, a digest of those spans, and all spans."""
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(secret_scan.KINDS[:3])]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.spans_text(F.col("known")), 256).alias("base_sha256"),
+                        secret_scan.spans_text(F.col("secrets")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned from two thirds of the labels; the last third is held out."""
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train(documents, labels.where(~held_out))
+    return toxicity.score_documents(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic_spans")
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence families named in each document, with every notice found."""
+    documents = _table(spark, tables_dir, "documents")
+    found = licenses.scan_licences(documents, licenses.train(documents))
+    families = F.array_sort(F.array_distinct(F.transform("notices", lambda n: n["family"])))
+    return found.select("doc_id", F.array_join(families, ",").alias("families"), F.size("notices").alias("n_notices"), "notices")
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document and every web page, and whether it is sure enough to keep the text."""
+    documents = language_id.document_evidence(_table(spark, tables_dir, "documents"))
+    pages = language_id.page_evidence(_table(spark, tables_dir, "pages"))
+    none = F.lit(None).cast("long")
+    both = documents.withColumn("key", F.struct("doc_id", none.alias("page_id"))).drop("doc_id").unionByName(
+        pages.withColumn("key", F.struct(none.alias("doc_id"), "page_id")).drop("page_id"))
+    return language_id.identify(both, language_id.train(both)).select("key.doc_id", "key.page_id", "language", "confidence", "accepted")

@@ -4,8 +4,10 @@ If two lines differ in at most two edits and one is cut into three segments, at
 least one segment stands unchanged in the other, shifted by no more than the
 edits allow. Every distinct line is therefore indexed by its length and its three
 segments, and looked up by those of its own substrings that could match a segment
-of a line as long or slightly shorter. Candidates are verified with a bit-parallel
-edit distance that only follows the diagonals within reach.
+of a line as long or slightly shorter. Of lines that share a segment, only those
+whose letter counts are even or odd alike become candidates, as an edit changes at
+most two counts. Candidates are verified with a bit-parallel edit distance that
+only follows the diagonals within reach.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from replaylab.session import materialize
 MAX_EDITS = 2
 # An edit or two can turn one short line into another, so those match only exactly.
 MIN_CHARS = 20
+# Characters counted to rule out pairs early; lines without them are compared all the same.
+COUNTED = "abcdefghijklmnoprstuvwyz ,"
 # Candidate lines are sent to the scan that fetches their texts up to this number;
 # beyond it the texts are shuffled to them.
 MAX_BROADCAST_LINES = 4_000_000
@@ -53,6 +57,12 @@ def _segment_key(max_edits: int, short: int, i: int, shift: int) -> Column:
     return F.when(fits, F.xxhash64(length, F.lit(i), F.substring(F.col("line"), start, size)))
 
 
+def odd_counts(line: Column) -> Column:
+    """One bit for each counted character: 1 if it occurs an odd number of times."""
+    odd = [F.shiftleft((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit("")))) % 2, i) for i, c in enumerate(COUNTED)]
+    return sum(odd[1:], odd[0])
+
+
 def edits_within(a: Column, b: Column, max_edits: int) -> Column:
     """The edit distance of two lists of characters; right up to ``max_edits``, and larger than it beyond.
 
@@ -93,11 +103,13 @@ def linked_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: in
     lines = lines_of(documents)
     long_lines = lines.withColumn("chars", F.char_length("line")).where(F.col("chars") >= max(min_chars, max_edits + 1))
     # One row per distinct line, so that a line found in every document is looked up once.
-    distinct = long_lines.select("line_id", keys.alias("keys")).groupBy("line_id").agg(F.first("keys").alias("keys"))
-    found = distinct.select("line_id", F.posexplode("keys").alias("probe", "key")).where("key IS NOT NULL")
+    distinct = (long_lines.select("line_id", keys.alias("keys"), odd_counts(F.col("line")).alias("odd"))
+                .groupBy("line_id").agg(F.first("keys").alias("keys"), F.first("odd").alias("odd")))
+    found = distinct.select("line_id", "odd", F.posexplode("keys").alias("probe", "key")).where("key IS NOT NULL")
     own = [n for n, (short, _, shift) in enumerate(probes) if short == shift == 0]
-    index = found.where(F.col("probe").isin(own)).select("key", F.col("line_id").alias("b"))
-    pairs = (found.select("key", F.col("line_id").alias("a")).join(index, "key").where("a <> b")
+    index = found.where(F.col("probe").isin(own)).select("key", F.col("line_id").alias("b"), F.col("odd").alias("b_odd"))
+    alike = F.bit_count(F.col("a_odd").bitwiseXOR(F.col("b_odd"))) <= 2 * max_edits
+    pairs = (found.select("key", F.col("line_id").alias("a"), F.col("odd").alias("a_odd")).join(index, "key").where(alike & F.expr("a <> b"))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     pairs = materialize(pairs, "line-pairs")
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "candidate-lines")

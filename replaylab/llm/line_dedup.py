@@ -22,8 +22,8 @@ from replaylab.session import materialize
 MAX_EDITS = 2
 # An edit or two can turn one short line into another, so those match only exactly.
 MIN_CHARS = 20
-# Characters counted to rule out pairs early; lines without them are compared all the same.
-COUNTED = "abcdefghijklmnoprstuvwyz ,"
+# Frequent letters, counted to rule out pairs early; lines without them are compared all the same.
+COUNTED = "etaoinshrdlucm"
 # Candidate lines are sent to the scan that fetches their texts up to this number;
 # beyond it the texts are shuffled to them.
 MAX_BROADCAST_LINES = 4_000_000

@@ -23,7 +23,7 @@ MAX_EDITS = 2
 # An edit or two can turn one short line into another, so those match only exactly.
 MIN_CHARS = 20
 # Frequent letters, counted to rule out pairs early; lines without them are compared all the same.
-COUNTED = "etaoinshrdlucm"
+COUNTED = "etaoinshrdlucmfg"
 # Candidate lines are sent to the scan that fetches their texts up to this number;
 # beyond it the texts are shuffled to them.
 MAX_BROADCAST_LINES = 4_000_000
@@ -108,8 +108,12 @@ def linked_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: in
     found = distinct.select("line_id", "odd", F.posexplode("keys").alias("probe", "key")).where("key IS NOT NULL")
     own = [n for n, (short, _, shift) in enumerate(probes) if short == shift == 0]
     index = found.where(F.col("probe").isin(own)).select("key", F.col("line_id").alias("b"), F.col("odd").alias("b_odd"))
+    # Lines of equal length look each other up; one direction suffices.
+    same_length = sum(short == 0 for short, _, _ in probes)
+    once = (F.col("probe") >= same_length) | (F.col("a") < F.col("b"))
     alike = F.bit_count(F.col("a_odd").bitwiseXOR(F.col("b_odd"))) <= 2 * max_edits
-    pairs = (found.select("key", F.col("line_id").alias("a"), F.col("odd").alias("a_odd")).join(index, "key").where(alike & F.expr("a <> b"))
+    pairs = (found.select("key", "probe", F.col("line_id").alias("a"), F.col("odd").alias("a_odd")).join(index, "key")
+             .where(alike & once & F.expr("a <> b"))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     pairs = materialize(pairs, "line-pairs")
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "candidate-lines")

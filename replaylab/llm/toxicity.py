@@ -66,22 +66,31 @@ class ToxicModel:
         # number of such tokens in a row is one power of this matrix.
         step = np.exp(self.transitions) * np.array([1.0, np.exp(self.bias)])
         values, vectors = np.linalg.eig(step)
+        self.gaps: dict[int, np.ndarray] = {}
         self.step = (np.exp(self.transitions), values / values.max(), vectors, np.linalg.inv(vectors))
 
     def _between(self, gap: int) -> np.ndarray:
         """From one marked token to the next, over ``gap`` tokens without features."""
-        direct, values, vectors, inverse = self.step
-        return (vectors * values ** gap) @ inverse @ direct
+        if gap not in self.gaps:
+            if len(self.gaps) > 10_000:
+                self.gaps.clear()
+            direct, values, vectors, inverse = self.step
+            self.gaps[gap] = (vectors * values ** gap) @ inverse @ direct
+        return self.gaps[gap]
 
     def marginals(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
         """The number of tokens, and (start, end, probability of being toxic) of every token with features."""
         lowered = lower_same_length(text)
         words = WORD.findall(lowered)
-        head, heads = HEADS[0], self.heads
-        marked = [i for i, w in enumerate(words) if w[:head] in heads]
+        head, heads, weights = HEADS[0], self.heads, self.weights
+        marked, scores = [], []
+        for i in [i for i, w in enumerate(words) if w[:head] in heads]:
+            own = [weights[f] for f in token_features(words[i]) if f in weights]
+            if own:
+                marked.append(i)
+                scores.append(sum(own) + self.bias)
         if not marked:
             return len(words), []
-        scores = [sum(self.weights.get(f, 0.0) for f in token_features(words[i])) + self.bias for i in marked]
         emit = np.exp(np.clip(np.array([[0.0, s] for s in scores]), -50, 50))
         links = [self._between(b - a - 1) for a, b in zip(marked, marked[1:])]
         # The chain starts and ends in a harmless state outside the text.

@@ -25,8 +25,9 @@ def localize_played_at(played_at: Column | str, tz: str = PLAY_TIME_ZONE) -> Col
 
     The instant is read without a zone and moved from UTC to ``tz``, so the
     result does not depend on the session time zone; milliseconds are kept.
+    Text that is no time gives NULL.
     """
-    utc_wall = F.to_timestamp_ntz(F.regexp_replace(_col(played_at), "Z$", ""))
+    utc_wall = F.regexp_replace(_col(played_at), "Z$", "").try_cast("timestamp_ntz")
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
@@ -106,7 +107,8 @@ def rounded_quotient(total: Column | str, divisor: int, scale: int = 2) -> Colum
     The integer total is divided once in decimal arithmetic (never per row and
     never in floating point), so e.g. 180002+180002+180296 ms give 9.01 minutes.
     """
-    exact = _col(total).cast("decimal(38,0)") / F.lit(divisor).cast("decimal(10,0)")
+    # Wider types would make Spark round the quotient to six places first.
+    exact = _col(total).cast("decimal(20,0)") / F.lit(divisor).cast("decimal(7,0)")
     return F.round(exact, scale).cast(f"decimal(18,{scale})")
 
 

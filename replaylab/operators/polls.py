@@ -75,9 +75,10 @@ def first_plays(polls: DataFrame, tz: str = PLAY_TIME_ZONE) -> DataFrame:
     """One fact row per (listener_id, unique_id): the first sighting (least poll_id, then pos).
 
     Overlapping polls re-read the same plays; a play key whose local time
-    repeats (the hour that daylight saving ends) keeps its first row.
+    repeats (the hour that daylight saving ends) keeps its first row. Items without
+    a readable play time have no key and are left out.
     """
-    plays = fact_columns(explode_items(polls), tz).select(*PLAY_COLUMNS)
+    plays = fact_columns(explode_items(polls), tz).select(*PLAY_COLUMNS).where("unique_id IS NOT NULL")
     first = keep_first(plays, ["listener_id", "unique_id"], ["poll_id", "pos"])
     return first.withColumn("play_date", F.to_date("date_time_played"))
 

@@ -26,8 +26,8 @@ WINDOW = """w AS (
     AND date_time_played > CAST(date_sub(as_of, 7) AS TIMESTAMP_NTZ)
     AND date_time_played < CAST(date_add(as_of, 1) AS TIMESTAMP_NTZ))"""
 
-MINUTES = "CAST(round(CAST(sum(duration_ms) AS DECIMAL(38,0)) / 60000, 2) AS DECIMAL(18,2))"
-HOURS = "CAST(round(CAST(sum(duration_ms) AS DECIMAL(38,0)) / 3600000, 2) AS DECIMAL(18,2))"
+MINUTES = "CAST(round(CAST(sum(duration_ms) AS DECIMAL(20,0)) / CAST(60000 AS DECIMAL(7,0)), 2) AS DECIMAL(18,2))"
+HOURS = "CAST(round(CAST(sum(duration_ms) AS DECIMAL(20,0)) / CAST(3600000 AS DECIMAL(7,0)), 2) AS DECIMAL(18,2))"
 YEAR = "try_cast(split_part(release_date, '-', 1) AS INT)"
 DECADE = (f"CASE WHEN {YEAR} BETWEEN 1940 AND 2029 THEN concat(CAST({YEAR} - {YEAR} % 10 AS STRING), \"'s\") "
           "ELSE 'Other' END")

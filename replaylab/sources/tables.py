@@ -62,7 +62,7 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType | None
     """
     reader = (spark.read.option("header", True).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("multiLine", False).option("mode", "PERMISSIVE"))
+              .option("multiLine", True).option("mode", "PERMISSIVE"))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     # Columns are matched by header name, never by position: read the text,

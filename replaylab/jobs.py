@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from replaylab.plans import catalog, digest, ingest, similarity, sql_functions, streams, warehouse, weekly
+from replaylab.plans import catalog, digest, ingest, similarity, sql_functions, streams, upkeep, warehouse, weekly
 
 JOBS = {
     # Weekly reports, overall and per listener.
@@ -80,4 +80,13 @@ JOBS = {
     "catalog_feature_set": catalog.catalog_feature_set,
     "similar_catalog_tracks": similarity.similar_catalog_tracks,
     "listener_recommendations": similarity.listener_recommendations,
+    # Upkeep and trends.
+    "weekly_refresh": digest.weekly_refresh,
+    "weekly_album_art_history": digest.weekly_album_art_history,
+    "decade_trend_view": sql_functions.decade_trend_view,
+    "repaired_plays": upkeep.repaired_plays,
+    "poll_coverage": upkeep.poll_coverage,
+    "audio_request_backlog": upkeep.audio_request_backlog,
+    "listener_genre_profile": upkeep.listener_genre_profile,
+    "listener_audio_trend": upkeep.listener_audio_trend,
 }

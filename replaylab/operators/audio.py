@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylab.functions.columns import conform_measure
-from replaylab.operators.polls import distinct_polls, explode_items
+from replaylab.operators.polls import distinct_polls
 from replaylab.sources.schemas import MEASURES
 
 AUDIO_EXPORT_MEASURES = ("acousticness", "danceability", "energy", "liveness", "loudness", "tempo", "valence")
@@ -47,8 +47,9 @@ def one_response_per_song(responses: DataFrame) -> DataFrame:
 
 def poll_song_items(polls: DataFrame) -> DataFrame:
     """listener_id, poll_id, pos, song_id of every distinct polled item with a track id."""
-    return (explode_items(distinct_polls(polls))
-            .select("listener_id", "poll_id", "pos", F.col("item.track.id").alias("song_id"))
+    # Song ids are picked before copies are removed, so only they are read and shuffled.
+    songs = polls.select("listener_id", "poll_id", F.col("items.track.id").alias("song_ids"))
+    return (distinct_polls(songs).select("listener_id", "poll_id", F.posexplode("song_ids").alias("pos", "song_id"))
             .where(F.col("song_id").isNotNull()))
 
 

@@ -42,6 +42,12 @@ def weekly_hours_history(plays: DataFrame, first: dt.date, last: dt.date) -> Dat
         "listener_id", "as_of", "total_time_listened_hrs")
 
 
+def weekly_album_art_history(plays: DataFrame, albums: DataFrame, first: dt.date, last: dt.date, k: int = 4) -> DataFrame:
+    """Each listener's top albums with link and cover, for every report date."""
+    tagged = tag_report_dates(plays, first, last)
+    return R.top_albums_with_art(tagged, albums, k, ("listener_id", "as_of"))
+
+
 def weekly_top_songs_history(plays: DataFrame, first: dt.date, last: dt.date, k: int = 5,
                              by: Sequence[str] = ("listener_id",)) -> DataFrame:
     tagged = tag_report_dates(plays, first, last)

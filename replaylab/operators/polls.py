@@ -62,6 +62,18 @@ def fact_columns(items: DataFrame, tz: str) -> DataFrame:
             .withColumn("unique_id", play_unique_id("song_id", "date_time_played")))
 
 
+def play_times(polls: DataFrame, tz: str = PLAY_TIME_ZONE) -> DataFrame:
+    """listener_id, song_id and unique_id of every polled item; nothing else of the responses is read.
+
+    ``unique_id`` is NULL for items without a track id or a readable play time.
+    """
+    narrow = polls.select("listener_id", F.col("items.played_at").alias("played_at"),
+                          F.col("items.track.id").alias("song_id"))
+    items = narrow.select("listener_id", F.explode(F.arrays_zip("played_at", "song_id")).alias("item"))
+    return items.select("listener_id", "item.song_id", play_unique_id(
+        "item.song_id", localize_played_at("item.played_at", tz)).alias("unique_id"))
+
+
 PLAY_COLUMNS = ["listener_id", "poll_id", "pos", "unique_id", "song_id", "song_name", "duration_ms",
                 "url", "date_time_played", "album_id", "artist_id"]
 

@@ -40,12 +40,14 @@ def window_bounds(as_of: dt.date | str, days: int = 7) -> tuple[dt.date, dt.date
     return d - dt.timedelta(days=days), d
 
 
-def plays_in_window(plays: DataFrame, as_of: dt.date | str, days: int = 7) -> DataFrame:
+def plays_in_window(plays: DataFrame, as_of: dt.date | str, days: int = 7,
+                    distinct: bool = True) -> DataFrame:
     """Distinct plays strictly after ``as_of - days`` 00:00 and before ``as_of + 1`` 00:00.
 
     Both bounds compare stored wall-clock values. The redundant ``play_date``
     range lets the scan skip every date partition outside the window; the
-    timestamp bounds are pushed into the Parquet reader as well.
+    timestamp bounds are pushed into the Parquet reader as well. Reports that do
+    not count plays can do without the de-duplication (``distinct=False``).
     """
     d = _as_date(as_of)
     first_day, last_day = window_bounds(d, days)
@@ -54,7 +56,7 @@ def plays_in_window(plays: DataFrame, as_of: dt.date | str, days: int = 7) -> Da
         & (F.col("date_time_played") > _ntz(first_day))
         & (F.col("date_time_played") < _ntz(d + dt.timedelta(days=1)))
     )
-    return window.distinct()
+    return window.distinct() if distinct else window
 
 
 def enrich_window(window: DataFrame, artists: DataFrame, albums: DataFrame, features: DataFrame) -> DataFrame:

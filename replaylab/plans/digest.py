@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from replaylab.operators import digest as D
 from replaylab.operators import history as H
 from replaylab.operators import reports as R
+from replaylab.plans.ingest import load, snapshot_warehouse
 from replaylab.plans.weekly import REPORT_DATE
 from replaylab.session import materialize, scratch_path
 from replaylab.sources.tables import TableFolder
+from replaylab.sources.warehouse import TABLES, Warehouse
 
 # Backfill range of the registered history jobs: every weekly report date of
 # the stored history up to the scheduled report date.
 HISTORY_FIRST = dt.date(2024, 1, 1)
 
 
-def build_digest(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def digest_of(tables: dict[str, DataFrame], as_of=REPORT_DATE) -> DataFrame:
     """The digest of every listener, from one deduplicated, dimension-joined copy of the week.
 
     The week's distinct plays, joined once to artists, albums and measures,
@@ -26,10 +28,27 @@ def build_digest(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE) -> Dat
     the de-duplication shuffle (each pushes its own join filters beneath it)
     and its own dimension joins.
     """
+    artists, albums, features = (tables[n] for n in ("artists", "albums", "audio_features"))
+    week = R.enrich_window(R.plays_in_window(tables["plays"], as_of), artists, albums, features)
+    return D.weekly_digest(materialize(week, "week"), artists, albums, features, as_of)
+
+
+def build_digest(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """The digest of the stored tables in ``tables_dir``."""
+    t = TableFolder(spark, tables_dir)
+    return digest_of({name: t.warehouse(name) for name in TABLES}, as_of)
+
+
+def weekly_refresh(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the landed polls, then build every listener's digest from the updated warehouse.
+
+    Without a ``warehouse`` the new rows go to a fresh one on top of the stored
+    tables, which stay as they are.
+    """
     t = TableFolder(spark, tables_dir)
-    week = R.enrich_window(R.plays_in_window(t.plays(), as_of), t.artists(), t.albums(), t.audio_features())
-    window = materialize(week, "week")
-    return D.weekly_digest(window, t.artists(), t.albums(), t.audio_features(), as_of)
+    warehouse = warehouse or snapshot_warehouse(spark, tables_dir)
+    load(t.polls(), t.audio_responses(), warehouse)
+    return digest_of({name: warehouse.read(name) for name in TABLES}, as_of)
 
 
 def weekly_digest(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE) -> DataFrame:
@@ -61,6 +80,12 @@ def weekly_top_songs_history(spark: SparkSession, tables_dir: str, first=HISTORY
     return H.weekly_top_songs_history(TableFolder(spark, tables_dir).plays(), first, last, k)
 
 
+def weekly_album_art_history(spark: SparkSession, tables_dir: str, first=HISTORY_FIRST, last=REPORT_DATE,
+                             k: int = 4) -> DataFrame:
+    t = TableFolder(spark, tables_dir)
+    return H.weekly_album_art_history(t.plays(), t.albums(), first, last, k)
+
+
 def publish_week(spark: SparkSession, tables_dir: str, out_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """The scheduled weekly run: build the digest once, then write it, its HTML and the posts.
 

@@ -5,9 +5,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from replaylab.operators import audio as A
 from replaylab.operators import loads as L
@@ -34,16 +32,6 @@ def load(polls: DataFrame, responses: DataFrame, warehouse: Warehouse,
     """
     spark = polls.sparkSession
     checkpoint_root(spark)
-    # The batch feeds five jobs; keep it for the duration of the load (spilling if needed).
-    polls = polls.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _load(spark, polls, responses, warehouse, inserted_at)
-    finally:
-        polls.unpersist()
-
-
-def _load(spark: SparkSession, polls: DataFrame, responses: DataFrame, warehouse: Warehouse,
-          inserted_at: Column | None) -> DataFrame:
     stored = {t: warehouse.read(t) for t in TABLES}
     fresh = L.rows_to_load(polls, responses, stored, inserted_at)
 
@@ -55,14 +43,13 @@ def _load(spark: SparkSession, polls: DataFrame, responses: DataFrame, warehouse
         return table, n
 
     def count_skipped() -> int:
-        return (polls.select(F.explode("items").alias("item"))
-                .where(F.col("item.track.id").isNull()).count())
+        return P.play_times(polls).where("unique_id IS NULL").count()
 
     with ThreadPoolExecutor(max_workers=len(TABLES) + 1) as pool:
         skipped = pool.submit(count_skipped)
         counts = list(pool.map(load_table, TABLES))
         if skipped.result():
-            log.info("skipped %d polled items without a track id", skipped.result())
+            log.info("skipped %d polled items without a track id or a readable play time", skipped.result())
     return spark.createDataFrame(counts, RESULT_SCHEMA)
 
 

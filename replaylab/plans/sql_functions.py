@@ -16,7 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replaylab.plans.weekly import REPORT_DATE
+from replaylab.plans.weekly import REPORT_DATE, track_decades
 from replaylab.sources.tables import TableFolder
 from replaylab.sources.warehouse import TABLES
 
@@ -128,11 +128,25 @@ def danceable_with_art_sql(per_listener: bool, k: int = 5) -> str:
     return f"CREATE OR REPLACE TEMPORARY FUNCTION {fname}(as_of DATE) RETURNS TABLE ({ret}) RETURN {body}"
 
 
+def publish_track_decades(spark: SparkSession, tables_dir: str) -> None:
+    """Create the view ``track_decades``: stored plays with their release year and decade."""
+    track_decades(spark, tables_dir).createOrReplaceTempView("track_decades")
+
+
+def decade_trend_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the view ``track_decades`` and counts its plays per month and decade."""
+    publish_track_decades(spark, tables_dir)
+    return spark.sql("""
+        SELECT trunc(CAST(date_time_played AS DATE), 'month') AS month, decade, count(*) AS total_plays
+        FROM track_decades GROUP BY ALL""")
+
+
 def register(spark: SparkSession, tables_dir: str) -> list[str]:
     """Create the warehouse views and every report function; returns the function names."""
     t = TableFolder(spark, tables_dir)
     for table in TABLES:
         t.warehouse(table).createOrReplaceTempView(table)
+    publish_track_decades(spark, tables_dir)
     names = []
     for per_listener in (False, True):
         spark.sql(hours_sql(per_listener))
@@ -146,6 +160,7 @@ def register(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def report_sql_functions(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Registers the report functions and calls the per-listener top songs by name from SQL."""
-    register(spark, tables_dir)
-    return spark.sql(f"SELECT * FROM listener_top_songs_by_minutes(DATE '{as_of.isoformat()}')")
+    """Registers the report functions and calls each by name from SQL: (report, row as JSON)."""
+    calls = [f"SELECT '{name}' AS report, to_json(struct(*)) AS row FROM {name}(DATE '{as_of.isoformat()}')"
+             for name in register(spark, tables_dir)]
+    return spark.sql(" UNION ALL ".join(calls))

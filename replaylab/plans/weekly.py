@@ -21,8 +21,8 @@ REPORT_DATE = dt.date(2024, 3, 17)
 LISTENER = ("listener_id",)
 
 
-def _window(t: TableFolder, as_of) -> DataFrame:
-    return R.plays_in_window(t.plays(), as_of)
+def _window(t: TableFolder, as_of, distinct: bool = True) -> DataFrame:
+    return R.plays_in_window(t.plays(), as_of, distinct=distinct)
 
 
 def plays_in_window(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE) -> DataFrame:
@@ -66,22 +66,22 @@ def top_decades(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, by=())
 
 def top_danceable(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, k=5, by=()) -> DataFrame:
     t = TableFolder(spark, tables_dir)
-    return R.top_danceable(_window(t, as_of), t.artists(), t.audio_features(), k, by)
+    return R.top_danceable(_window(t, as_of, distinct=False), t.artists(), t.audio_features(), k, by)
 
 
 def top_loudness(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, k=5, ascending=True, by=()) -> DataFrame:
     t = TableFolder(spark, tables_dir)
-    return R.top_loudness(_window(t, as_of), t.artists(), t.audio_features(), k, ascending, by)
+    return R.top_loudness(_window(t, as_of, distinct=False), t.artists(), t.audio_features(), k, ascending, by)
 
 
 def top_valence(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, k=10, by=()) -> DataFrame:
     t = TableFolder(spark, tables_dir)
-    return R.top_valence(_window(t, as_of), t.artists(), t.audio_features(), k, by)
+    return R.top_valence(_window(t, as_of, distinct=False), t.artists(), t.audio_features(), k, by)
 
 
 def top_danceable_with_art(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, k=5, by=()) -> DataFrame:
     t = TableFolder(spark, tables_dir)
-    return R.top_danceable_with_art(_window(t, as_of), t.artists(), t.audio_features(), t.albums(), k, by)
+    return R.top_danceable_with_art(_window(t, as_of, distinct=False), t.artists(), t.audio_features(), t.albums(), k, by)
 
 
 def track_decades(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,6 +140,12 @@ TRACK_CATALOG = T.StructType(
     + [T.StructField(m, T.DoubleType()) for m in MEASURES]
 )
 
+# Which catalogue track a played song is.
+SONG_LINKS = T.StructType([
+    T.StructField("song_id", T.StringType()),
+    T.StructField("catalog_id", T.StringType()),
+])
+
 ARTIST_GENRES = T.StructType([
     T.StructField("artists", T.StringType()),
     T.StructField("genres", T.StringType()),

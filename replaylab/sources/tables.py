@@ -57,7 +57,7 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType | None
 
     Quoted fields use doubled quotes for a literal quote (``escape='"'``), as
     spreadsheet exports write them; Spark's default backslash escape would
-    split names such as ``"O""Neil"``. Without a schema the column types are
+    split names such as ``"O""Neil"``. With a schema, empty fields are NULL. Without a schema the column types are
     inferred, which costs an extra pass over the file.
     """
     reader = (spark.read.option("header", True).option("escape", '"')
@@ -68,7 +68,7 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType | None
     # Columns are matched by header name, never by position: read the text,
     # then cast each declared column by name (unparseable values become NULL).
     raw = reader.csv(path)
-    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[F.nullif(F.col(f"`{f.name}`"), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class TableFolder:
@@ -105,5 +105,8 @@ class TableFolder:
     def track_catalog(self) -> DataFrame:
         return read_track_catalog(self.spark, self.path("track_catalog"))
 
+    def song_links(self) -> DataFrame:
+        return read_declared(self.spark, self.path("song_links"), schemas.SONG_LINKS)
+
     def artist_genres(self) -> DataFrame:
         return read_artist_genres(self.spark, self.path("artist_genres"))

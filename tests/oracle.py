@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("polls", "audio_responses", "plays", "albums", "artists", "audio_features",
-          "track_catalog", "artist_genres")
+          "track_catalog", "artist_genres", "song_links")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from replaylab.plans.ingest import snapshot_warehouse
 from replaylab.session import scratch_path
 from replaylab.sources.tables import TableFolder
-from replaylab.sources.warehouse import TABLES, Warehouse
+from replaylab.sources.warehouse import TABLES, Warehouse, read_partitions
 from replaylab.streaming import polls as S
 
 POLL_FILES = "polls.parquet"
@@ -59,8 +59,4 @@ def daily_listening_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = landed_polls(spark, tables_dir)
     query = S.start_daily_counts(stream, f"{root}/sightings", f"{root}/daily", f"{root}/checkpoint")
     query.awaitTermination()
-    if _status(spark, f"{root}/daily") is None:  # no play has landed yet
-        daily = spark.createDataFrame([], S.DAILY_SCHEMA)
-    else:
-        daily = spark.read.schema(S.DAILY_SCHEMA).parquet(f"{root}/daily")
-    return daily.select("listener_id", "play_date", "plays", "minutes")
+    return S.current_daily_counts(read_partitions(spark, f"{root}/daily", S.DAILY_SCHEMA))

@@ -2,14 +2,14 @@
 
 No watermark is used: a poll returns the latest plays however old they are,
 so a play months late must still be accepted. Duplicates are absorbed by
-idempotent writes (anti joins against the stored keys, or recomputation of
-the affected dates), which also makes a replayed micro-batch harmless after
+idempotent writes (anti joins against the stored keys, or newer rows for the
+affected dates), which also makes a replayed micro-batch harmless after
 a restart from the checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,7 @@ from replaylab.operators.polls import explode_items, fact_columns
 from replaylab.operators.ranking import keep_first
 from replaylab.plans.ingest import load
 from replaylab.sources import schemas
-from replaylab.sources.warehouse import Warehouse, cluster_for_partitioned_write
+from replaylab.sources.warehouse import Warehouse, read_partitions
 
 
 def read_poll_stream(spark: SparkSession, folder: str, pattern: str | None = None,
@@ -37,22 +37,26 @@ def start_ingest(polls: DataFrame, responses: DataFrame, warehouse: Warehouse, c
     """Run the batch load on every micro-batch of a poll stream."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            load(batch, responses, warehouse)
-        finally:
-            batch.unpersist()
+        load(batch, responses, warehouse)
 
     writer = polls.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-DAILY_SCHEMA = "listener_id bigint, plays bigint, minutes decimal(18,2), play_date date"
+DAILY_SCHEMA = "listener_id bigint, plays bigint, minutes decimal(18,2), batch_id bigint, play_date date"
 CANDIDATE_SCHEMA = ("listener_id bigint, unique_id string, poll_id bigint, pos int, "
                     "duration_ms int, play_date date")
 
 
+# Files that the rows of one date are spread over, by listener.
+FILES_PER_DATE = 4
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("listener_id"), F.lit(FILES_PER_DATE))
+
+
 def play_candidates(polls: DataFrame) -> DataFrame:
     """Every polled play with its sighting (poll_id, pos), local date and duration."""
     facts = fact_columns(explode_items(polls), PLAY_TIME_ZONE)
@@ -68,37 +72,53 @@ def daily_counts(candidates: DataFrame) -> DataFrame:
             .select("listener_id", "plays", "minutes", "play_date"))
 
 
+def unseen_sightings(candidates: DataFrame, logged: DataFrame) -> DataFrame:
+    """Candidates that come before every logged sighting of the same play, or whose play is not logged yet."""
+    key = ["listener_id", "unique_id"]
+    earliest = logged.groupBy(*key).agg(F.min(F.struct("poll_id", "pos")).alias("seen"))
+    return (candidates.join(earliest, key, "left")
+            .where(F.col("seen").isNull() | (F.struct("poll_id", "pos") < F.col("seen"))).drop("seen"))
+
+
+def current_daily_counts(daily: DataFrame) -> DataFrame:
+    """listener_id, play_date, plays and minutes as the latest micro-batch that touched them left them."""
+    latest = daily.groupBy("listener_id", "play_date").agg(F.max_by(F.struct("plays", "minutes"), "batch_id").alias("row"))
+    return latest.select("listener_id", "play_date", "row.plays", "row.minutes")
+
+
 def start_daily_counts(polls: DataFrame, sightings_path: str, daily_path: str, checkpoint: str,
                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Keep a per-listener, per-date table of plays and minutes up to date from a poll stream.
-
-    Each micro-batch appends its play sightings to a log partitioned by local
-    date, then recomputes the daily rows of just the dates it touched from
-    that log and overwrites those date partitions. The result never depends
-    on arrival order, and replaying a batch rewrites the same values.
+    """Keep per-listener, per-date plays and minutes up to date from a poll stream.
+
+    Each micro-batch appends the sightings it adds to a log partitioned by local
+    date, then appends new rows for the listeners and dates it touched, counted
+    from that log. Nothing stored is ever rewritten: :func:`current_daily_counts`
+    reads the latest row of each. Plays that overlapping polls repeat are logged
+    once. The result never depends on arrival order, and replaying a batch
+    appends the same values. Both folders belong to one ``checkpoint``.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Overlapping polls re-read each play many times; the log keeps one sighting per
-        # play and batch (the earliest), which still yields the overall first sighting.
-        cands = keep_first(play_candidates(batch), ["listener_id", "unique_id"], ["poll_id", "pos"]).persist()
+        candidates = keep_first(play_candidates(batch), ["listener_id", "unique_id"], ["poll_id", "pos"]).persist()
         try:
             # The distinct local dates of one micro-batch: a short list (bounded by the
             # calendar), used as a static partition filter on the sightings log.
-            dates = [r.play_date for r in cands.select("play_date").distinct().collect()]
+            dates = [r.play_date for r in candidates.select("play_date").distinct().collect()]
             if not dates:
                 return
-            (cluster_for_partitioned_write(cands, ["play_date"], "listener_id")
-             .write.mode("append").partitionBy("play_date").parquet(sightings_path))
-            sightings = (spark.read.schema(CANDIDATE_SCHEMA).parquet(sightings_path)
-                         .where(F.col("play_date").isin(dates)))
-            daily = cluster_for_partitioned_write(daily_counts(sightings), ["play_date"], "listener_id")
-            (daily.write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("play_date").parquet(daily_path))
+
+            def logged() -> DataFrame:
+                return read_partitions(spark, sightings_path, CANDIDATE_SCHEMA).where(F.col("play_date").isin(dates))
+
+            unseen = unseen_sightings(candidates, logged())
+            unseen.repartition("play_date", _bucket()).write.mode("append").partitionBy("play_date").parquet(sightings_path)
+            touched = candidates.select("listener_id", "play_date").distinct()
+            daily = daily_counts(logged().join(touched, ["listener_id", "play_date"], "left_semi"))
+            (daily.withColumn("batch_id", F.lit(batch_id)).repartition("play_date", _bucket())
+             .write.mode("append").partitionBy("play_date").parquet(daily_path))
         finally:
-            cands.unpersist()
+            candidates.unpersist()
 
     writer = polls.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

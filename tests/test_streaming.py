@@ -41,6 +41,16 @@ def test_daily_stream_with_restarts_equals_reference(spark, data_root, scratch):
         _land(polls, landing, groups)
         stream = ST.read_poll_stream(spark, landing, max_files_per_trigger=1)
         ST.start_daily_counts(stream, f"{scratch}/sightings", f"{scratch}/daily", f"{scratch}/ckpt").awaitTermination()
-    daily = spark.read.schema(ST.DAILY_SCHEMA).parquet(f"{scratch}/daily").select(
-        "listener_id", "play_date", "plays", "minutes")
+    daily = ST.current_daily_counts(spark.read.schema(ST.DAILY_SCHEMA).parquet(f"{scratch}/daily"))
     assert_same(daily, tables, S.DAILY_LISTENING_STREAM)
+
+
+def test_daily_stream_logs_repeated_plays_once(spark, data_root, scratch):
+    polls = read_polls(spark, TableFolder(spark, f"{data_root}/sf0.001").path("polls"))
+    landing = f"{scratch}/landing"
+    for _ in range(2):
+        _land(polls, landing, [0, 1, 2, 3])
+        stream = ST.read_poll_stream(spark, landing)
+        ST.start_daily_counts(stream, f"{scratch}/sightings", f"{scratch}/daily", f"{scratch}/ckpt").awaitTermination()
+    log = spark.read.schema(ST.CANDIDATE_SCHEMA).parquet(f"{scratch}/sightings")
+    assert log.count() == log.select("listener_id", "unique_id").distinct().count() > 0

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from replaylab.functions.columns import PLAY_TIME_ZONE
 from replaylab.operators.audio import audio_features_to_load
-from replaylab.operators.polls import first_plays, poll_albums, poll_artists
+from replaylab.operators.polls import first_plays, play_dates, poll_albums, poll_artists
 from replaylab.operators.ranking import new_rows
 from replaylab.sources.schemas import PLAYS
 
@@ -30,7 +30,7 @@ def new_plays(polls: DataFrame, stored_plays: DataFrame, tz: str = PLAY_TIME_ZON
     """
     candidates = first_plays(polls, tz)
     # One row per calendar date: bounded by the calendar, so it is broadcast.
-    dates = F.broadcast(candidates.select("play_date").distinct())
+    dates = F.broadcast(play_dates(polls, tz))
     stored = stored_plays.join(dates, "play_date", "left_semi")
     return new_rows(candidates, stored, ["listener_id", "unique_id"]).select(*NEW_PLAY_COLUMNS)
 

@@ -74,6 +74,12 @@ def play_times(polls: DataFrame, tz: str = PLAY_TIME_ZONE) -> DataFrame:
         "item.song_id", localize_played_at("item.played_at", tz)).alias("unique_id"))
 
 
+def play_dates(polls: DataFrame, tz: str = PLAY_TIME_ZONE) -> DataFrame:
+    """The distinct local dates of all polled items, read from their play times alone."""
+    times = polls.select(F.explode("items.played_at").alias("played_at")).distinct()
+    return times.select(F.to_date(localize_played_at("played_at", tz)).alias("play_date")).where("play_date IS NOT NULL").distinct()
+
+
 PLAY_COLUMNS = ["listener_id", "poll_id", "pos", "unique_id", "song_id", "song_name", "duration_ms",
                 "url", "date_time_played", "album_id", "artist_id"]
 

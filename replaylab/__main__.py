@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
               if value is not None and name in accepted}
     result = job(spark, args.tables_dir, **params)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
 

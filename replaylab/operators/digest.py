@@ -10,6 +10,7 @@ Rendering uses built-in string functions only, so it stays in the JVM.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ SECTIONS = {
 
 
 def weekly_digest(window: DataFrame, artists: DataFrame, albums: DataFrame, features: DataFrame,
-                  as_of: dt.date | str, label_days: int = 7) -> DataFrame:
-    """One row per listener with plays in the window: dated period, hours and seven ranked sections."""
+                  as_of: dt.date | str, label_days: int = 7, sections: Sequence[str] = tuple(SECTIONS)) -> DataFrame:
+    """One row per listener with plays in the window: dated period, hours and the chosen ranked sections."""
     d = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
     parts = {
         "top_songs": R.top_songs_by_minutes(window, 5, LISTENER),
@@ -43,6 +44,7 @@ def weekly_digest(window: DataFrame, artists: DataFrame, albums: DataFrame, feat
         "top_danceable": R.top_danceable_with_art(window, artists, features, albums, 5, LISTENER),
         "album_art": R.top_albums_with_art(window, albums, 4, LISTENER),
     }
+    parts = {name: parts[name] for name in sections}
     hours = R.hours_listened(window, LISTENER)
     struct_types = {name: df.select(F.struct("rank", *SECTIONS[name]).alias("s")).schema["s"].dataType
                     for name, df in parts.items()}
@@ -51,7 +53,7 @@ def weekly_digest(window: DataFrame, artists: DataFrame, albums: DataFrame, feat
     def widen(df: DataFrame, own: str | None) -> DataFrame:
         cols = [F.col("listener_id")]
         cols.append(F.col("total_time_listened_hrs") if own is None else F.lit(None).cast(hours_type))
-        for name in SECTIONS:
+        for name in sections:
             if name == own:
                 cols.append(F.struct("rank", *SECTIONS[name]).alias(name))
             else:
@@ -63,13 +65,13 @@ def weekly_digest(window: DataFrame, artists: DataFrame, albums: DataFrame, feat
         long = long.unionByName(widen(df, name))
     digest = long.groupBy("listener_id").agg(
         F.max("hours").alias("hours"),
-        *[F.array_sort(F.collect_list(name)).alias(name) for name in SECTIONS],
+        *[F.array_sort(F.collect_list(name)).alias(name) for name in sections],
     )
     return digest.select(
         "listener_id",
         F.lit(d - dt.timedelta(days=label_days - 1)).alias("period_start"),
         F.lit(d).alias("period_end"),
-        "hours", *SECTIONS,
+        "hours", *sections,
     )
 
 
@@ -127,6 +129,10 @@ def digest_html(digest: DataFrame, as_of: dt.date | str) -> DataFrame:
     return digest.select("listener_id", subject.alias("subject"), text.alias("text"), html.alias("html"))
 
 
+# The sections that the posts are made of.
+POST_SECTIONS = ("top_songs", "album_art")
+
+
 def social_posts(digest: DataFrame) -> DataFrame:
     """Two short posts per listener: hours and the numbered top songs; then the top album's link."""
     songs = F.array_join(F.transform(F.col("top_songs"), lambda s: F.concat(

@@ -56,18 +56,20 @@ def weekly_digest(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE) -> Da
 
 
 def weekly_digest_html(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, out_dir: str | None = None) -> DataFrame:
-    """Renders every listener's digest and writes one JSON record per listener to ``out_dir``."""
+    """Renders every listener's digest and writes one JSON record per listener to the new folder ``out_dir``."""
     rendered = D.digest_html(build_digest(spark, tables_dir, as_of), as_of)
     out_dir = out_dir or scratch_path(spark, "digests")
-    rendered.write.mode("overwrite").json(out_dir)
+    rendered.write.mode("errorifexists").json(out_dir)
     return spark.read.schema(rendered.schema).json(out_dir)
 
 
 def weekly_social_posts(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, out_dir: str | None = None) -> DataFrame:
-    """Renders the two weekly posts per listener and writes them to ``out_dir``."""
-    posts = D.social_posts(build_digest(spark, tables_dir, as_of))
+    """Renders the two weekly posts per listener and writes them to the new folder ``out_dir``."""
+    t = TableFolder(spark, tables_dir)
+    week = materialize(R.plays_in_window(t.plays(), as_of), "week")
+    posts = D.social_posts(D.weekly_digest(week, t.artists(), t.albums(), t.audio_features(), as_of, sections=D.POST_SECTIONS))
     out_dir = out_dir or scratch_path(spark, "posts")
-    posts.write.mode("overwrite").json(out_dir)
+    posts.write.mode("errorifexists").json(out_dir)
     return spark.read.schema(posts.schema).json(out_dir)
 
 
@@ -90,7 +92,8 @@ def publish_week(spark: SparkSession, tables_dir: str, out_dir: str, as_of=REPOR
     """The scheduled weekly run: build the digest once, then write it, its HTML and the posts.
 
     Writes ``<out_dir>/digest`` (Parquet), ``<out_dir>/html`` and ``<out_dir>/posts`` (JSON
-    records, one per listener or post) and returns the number of records in each.
+    records, one per listener or post) and returns the number of records in each. Every
+    run needs folders of its own; existing ones are never replaced.
     """
     digest = materialize(build_digest(spark, tables_dir, as_of), "digest")
     outputs = {
@@ -100,6 +103,6 @@ def publish_week(spark: SparkSession, tables_dir: str, out_dir: str, as_of=REPOR
     }
     counts = []
     for name, (df, fmt) in outputs.items():
-        df.write.mode("overwrite").format(fmt).save(f"{out_dir}/{name}")
+        df.write.mode("errorifexists").format(fmt).save(f"{out_dir}/{name}")
         counts.append((name, spark.read.format(fmt).load(f"{out_dir}/{name}").count()))
     return spark.createDataFrame(counts, "output string, records bigint")

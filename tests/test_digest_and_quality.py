@@ -108,6 +108,11 @@ def test_jdbc_round_trip(spark, data_root):
     for name in ("plays", "albums", "artists", "audio_features"):
         assert counts[name] == spark.read.parquet(os.path.join(tables, f"{name}.parquet")).count()
     scanned = PW.jdbc_table_scan(spark, tables, url)
+    for table, key in (("plays", "unique_id"), ("audio_features", "song_id")):
+        parts = jdbc.read_key_ranges(spark, url, table, key, 4)
+        sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 4 and sum(sizes) == counts[table]
+        assert max(sizes) < 1.2 * counts[table] / 4 + 2
     ranged = jdbc.read_table(spark, url, "plays", partition_column="listener_id", num_partitions=4)
     assert ranged.rdd.getNumPartitions() == 4
     assert ranged.count() == counts["plays"]

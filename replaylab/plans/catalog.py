@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replaylab.functions.columns import release_year_text
 from replaylab.operators import catalog as C
 from replaylab.operators import features as X
-from replaylab.session import checkpoint_root
+from replaylab.session import checkpoint_root, materialize
 from replaylab.sources.tables import TableFolder
 
 
@@ -67,14 +68,25 @@ def lookup_catalog_track(spark: SparkSession, tables_dir: str, col: str = "name"
     return C.lookup_tracks(catalog, col, value)
 
 
+def genres_and_years(t: TableFolder) -> DataFrame:
+    """id, genres and year of every catalogue row, written once: term weights read them several times."""
+    tracks = C.catalog_with_genres(t.track_catalog(), t.artist_genres())
+    return materialize(tracks.select("id", "genres", "year"), "genres")
+
+
+def features_of(t: TableFolder) -> DataFrame:
+    """All content features of the catalogue."""
+    catalog = t.track_catalog()
+    return X.feature_set(genres_and_years(t), X.float_columns(catalog), catalog)
+
+
 def genre_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    return X.genre_tfidf(C.catalog_with_genres(t.track_catalog(), t.artist_genres()))
+    return X.genre_tfidf(genres_and_years(_tables(spark, tables_dir)))
 
 
 def release_year_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    return X.one_hot(C.catalog_with_genres(t.track_catalog(), t.artist_genres()), "year", "year", 0.5)
+    years = _tables(spark, tables_dir).track_catalog().select("id", release_year_text("release_date").alias("year"))
+    return X.one_hot(years, "year", "year", 0.5)
 
 
 def scaled_audio_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +95,4 @@ def scaled_audio_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_feature_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    catalog = t.track_catalog()
-    tracks = C.catalog_with_genres(catalog, t.artist_genres())
-    return X.feature_set(tracks, X.float_columns(catalog), catalog)
+    return features_of(_tables(spark, tables_dir))

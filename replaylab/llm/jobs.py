@@ -51,7 +51,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct line of the documents: where it stands first, its copies, links and class."""
+    """Each line of every document: its copies, links and class, and whether it repeats an earlier line."""
     return line_dedup.line_classes(_table(spark, tables_dir, "documents"))
 
 

@@ -128,24 +128,29 @@ def linked_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: in
 
 
 def line_classes(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """One row per distinct line: line_id, its first place (doc_id, line_no), copies, links and its class.
+    """One row per line of every document: line_id, doc_id, line_no, copies, links, its class and whether it is ``repeated``.
 
-    ``links`` counts the other distinct lines within ``max_edits`` edits. Lines
-    connected by links form a class, named by its earliest place (class_doc_id,
-    class_line_no). NULL and blank texts have no lines; a NULL doc_id counts as
-    the earliest. An empty table gives an empty result.
+    ``copies`` counts the places of equal lines, ``links`` the other distinct lines
+    within ``max_edits`` edits. Lines connected by links form a class, named by its
+    earliest place (class_doc_id, class_line_no); at every other place the line is
+    repeated. NULL and blank texts have no lines; a NULL doc_id counts as the
+    earliest. An empty table gives an empty result.
     """
     links = materialize(linked_lines(documents, max_edits, min_chars), "line-links")
     degrees = links.select(F.explode(F.array("a", "b")).alias("line_id")).groupBy("line_id").agg(F.count("*").alias("links"))
     components = connected_components(links).withColumnRenamed("node", "line_id")
     place = F.struct("doc_id", "line_no")
-    distinct = materialize(lines_of(documents).groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("copies")), "lines")
+    places = materialize(lines_of(documents).select("line_id", "doc_id", "line_no"), "line-places")
+    distinct = materialize(places.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("copies")), "lines")
     linked = materialize(distinct.join(degrees, "line_id").join(components, "line_id"), "linked-lines")
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))
     classes = linked.join(heads, "component").select("line_id", "links", "head")
-    return distinct.join(classes, "line_id", "left").select(
-        "line_id", "first.doc_id", "first.line_no", "copies", F.coalesce("links", F.lit(0).cast("long")).alias("links"),
-        F.coalesce("head", "first").getField("doc_id").alias("class_doc_id"), F.coalesce("head", "first").getField("line_no").alias("class_line_no"))
+    # Written first, so that the places of a very common line can be dealt to several tasks in the last join.
+    named = materialize(distinct.join(classes, "line_id", "left").select(
+        "line_id", "copies", F.coalesce("links", F.lit(0).cast("long")).alias("links"), F.coalesce("head", "first").alias("head")), "line-classes")
+    return places.join(named, "line_id").select(
+        "line_id", "doc_id", "line_no", "copies", "links", F.col("head.doc_id").alias("class_doc_id"), F.col("head.line_no").alias("class_line_no"),
+        (~place.eqNullSafe(F.col("head"))).alias("repeated"))
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -154,11 +159,7 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_ch
     Blank lines stay. A document whose lines all stand earlier elsewhere keeps an
     empty text. Rows that share a doc_id are cut alike.
     """
-    classes = line_classes(documents, max_edits, min_chars)
-    stays = F.struct("doc_id", "line_no") == F.struct(F.col("class_doc_id").alias("doc_id"), F.col("class_line_no").alias("line_no"))
-    repeated = (lines_of(documents).select("doc_id", "line_no", "line_id")
-                .join(classes.select("line_id", F.when(stays, F.struct("doc_id", "line_no")).alias("home")), "line_id")
-                .where(~F.struct("doc_id", "line_no").eqNullSafe(F.col("home")))
+    repeated = (line_classes(documents, max_edits, min_chars).where("repeated")
                 .groupBy("doc_id").agg(F.collect_set("line_no").alias("cut")).withColumnRenamed("doc_id", "cut_id"))
     joined = (documents.select(record(documents), F.col("doc_id").alias("key"), F.split("text", "\n").alias("lines"))
               .join(repeated, F.col("key").eqNullSafe(F.col("cut_id")), "left"))

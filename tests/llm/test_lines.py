@@ -55,6 +55,15 @@ def test_only_the_earliest_of_similar_lines_stays(spark):
     assert kept == {1: table.first().text, 2: "other", 3: None, 4: "", None: "", 5: ""}
 
 
+def test_every_place_of_a_line_is_reported(spark):
+    table = spark.createDataFrame(
+        [(1, "A line that many pages repeat.\nonly here"), (2, "A line that many pages repeat!"), (3, "first\nA line that many pages repeat."),
+         (4, "A line that many pages repeat!"), (None, "first")], "doc_id long, text string")
+    found = sorted(((r.doc_id or 0, r.line_no, r.class_doc_id, r.class_line_no, r.repeated) for r in line_dedup.line_classes(table).collect()))
+    assert found == [(0, 0, None, 0, False), (1, 0, 1, 0, False), (1, 1, 1, 1, False), (2, 0, 1, 0, True), (3, 0, None, 0, True),
+                     (3, 1, 1, 0, True), (4, 0, 1, 0, True)]
+
+
 def test_lines_of_odd_rows(odd_documents, no_documents):
     assert line_dedup.line_classes(odd_documents).where("doc_id IN (4, 5, 6)").count() == 0
     assert line_dedup.drop_repeated_lines(odd_documents).count() == odd_documents.count()

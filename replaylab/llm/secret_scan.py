@@ -5,12 +5,15 @@ found by their form. Other long tokens go through a battery of randomness tests
 on the symbols of the encoding they seem to be in: evenness of the alphabet
 (chi-squared), runs above and below its middle, and correlation of neighbours. A
 token that passes could still be ordinary text by chance, the more easily the
-shorter it is; among tokens of like length the expected share of such mistakes is
+shorter it is: how easily is judged by its repeated symbols and by how much likelier
+it is as a random string than as words, names and numbers. Among tokens of like length the expected share of such mistakes is
 held down by the Benjamini-Hochberg rule over all documents.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,11 @@ FALSE_DISCOVERIES = 0.01
 # letters that are also hexadecimal digits, or fit base 32.
 SAME_TWO, SAME_THREE = 0.0667, 0.0059
 TEXT_SHARE = {16: 0.3, 32: 0.05, 64: 1.0}
+# Letters of ordinary text, in percent, and how upper case, lower case, digits and
+# signs follow one another in names, paths and words joined by signs.
+LETTERS = dict(zip("etaoinshrdlucmwfgypbvkjxqz", (
+    12.7, 9.1, 8.2, 7.5, 7.0, 6.7, 6.3, 6.1, 6.0, 4.3, 4.0, 2.8, 2.8, 2.4, 2.4, 2.2, 2.0, 2.0, 1.9, 1.5, 1.0, 0.8, 0.15, 0.15, 0.1, 0.07)))
+FOLLOWS = ((0.5, 0.44, 0.03, 0.03), (0.08, 0.8, 0.04, 0.08), (0.1, 0.1, 0.7, 0.1), (0.2, 0.55, 0.2, 0.05))
 
 
 def match_spans(text: Column, pattern: str, kind: int) -> Column:
@@ -65,6 +73,23 @@ def _upper_tail(z: Column) -> Column:
     return F.when(z >= 0, rest).otherwise(1 - rest)
 
 
+def _text_likelihood(codes: Column) -> Column:
+    """How many times likelier base 64 ``codes`` are as ordinary text than as a random string.
+
+    Text falls below a value p with a probability of p at most, so the ratio,
+    held to 1, serves as the probability of taking text for random.
+    """
+    kinds = [0] * 26 + [1] * 26 + [2] * 10 + [3] * 2
+    shares = [LETTERS[c.lower()] / sum(LETTERS.values()) if c.isalpha() else 0.1 if c.isdigit() else 0.5 for c in BASE64]
+    symbol = F.array(*[F.lit(math.log(64 * share)) for share in shares])
+    kind = F.array(*[F.lit(k) for k in kinds])
+    follows = F.array(*[F.lit(math.log(share)) for row in FOLLOWS for share in row])
+    steps = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, 2, F.size(codes)),
+                       lambda a, b: F.get(follows, F.get(kind, a) * 4 + F.get(kind, b)))
+    total = F.aggregate(F.concat(F.transform(codes, lambda c: F.get(symbol, c)), steps), F.lit(math.log(1 / 4)), lambda a, x: a + x)
+    return F.exp(F.least(total, F.lit(0.0)))
+
+
 def randomness_tests(tokens: DataFrame) -> DataFrame:
     """Adds to each ``value``: n, alphabet, the deviations of the three tests, and the probability that text looks as even."""
     hexadecimal = F.col("value").rlike("^([0-9a-f]+|[0-9A-F]+)$")
@@ -94,12 +119,14 @@ def randomness_tests(tokens: DataFrame) -> DataFrame:
     pairs = n * (n - 1) / 2
     alike = (F.col("squares") - n) / 2
     by_text = F.sqrt(pairs * (SAME_TWO * (1 - SAME_TWO) + 2 * (n - 2) * (SAME_THREE - SAME_TWO ** 2)))
+    # Either sign of randomness suffices; two chances to err double the probability.
+    by_symbols = F.least(F.lit(1.0), 2 * F.least(_upper_tail((pairs * SAME_TWO - alike - 0.5) / by_text), _text_likelihood(F.col("codes"))))
     share = F.when(F.col("alphabet") == 16, TEXT_SHARE[16]).when(F.col("alphabet") == 32, TEXT_SHARE[32]).otherwise(TEXT_SHARE[64])
     return sums.select(
         *tokens.columns, "n", "alphabet", cube.alias("evenness"),
         F.when((twice > n) & (n > 1), runs).otherwise(F.lit(99.0)).alias("runs"),
         F.when(F.col("spread") > 0, F.col("products") / F.col("spread") * F.sqrt(n)).otherwise(F.lit(99.0)).alias("correlation"),
-        (F.pow(share, n) * F.when(share < 1, 1.0).otherwise(_upper_tail((pairs * SAME_TWO - alike - 0.5) / by_text))).alias("p_text"))
+        (F.pow(share, n) * F.when(share < 1, 1.0).otherwise(by_symbols)).alias("p_text"))
 
 
 def random_tokens(tokens: DataFrame) -> DataFrame:

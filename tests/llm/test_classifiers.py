@@ -51,6 +51,24 @@ def test_random_tokens_are_told_from_words(spark):
     assert len(flagged & set(range(60))) >= 54 and len(flagged - set(range(60))) <= 3
 
 
+def test_short_keys_are_found_among_many_ordinary_tokens(spark):
+    rng = random.Random(9)
+    # Keys made up for the test, one in a hundred of all tokens.
+    symbols = secret_scan.BASE64[:62]
+    keys = ["".join(rng.choice(symbols) for _ in range(n)) for n in (20, 24, 32, 40) for _ in range(15)]
+    parts = "get user name from long list http request value index data file path cache model train house river common public order session".split()
+    ordinary = []
+    while len(ordinary) < 6000:
+        words, least = [], rng.choice((20, 32))
+        while sum(map(len, words)) < least:
+            words.append(rng.choice(parts))
+        ordinary.append(rng.choice(("_".join(words), "/".join(words), "".join(w.title() for w in words), "".join(words) + str(rng.randrange(2030)))))
+    table = spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(keys + ordinary)], "doc_id long, text string")
+    flagged = {r.doc_id for r in secret_scan.find_secrets(table).where(F.size("secrets") > 0).collect()}
+    assert len(flagged & set(range(30))) >= 21 and len(flagged & set(range(30, 60))) >= 27
+    assert len(flagged - set(range(60))) <= 3
+
+
 def test_toxicity_on_held_out_labels(spark, data_root, no_documents, odd_documents):
     folder = f"{data_root}/sf0.1"
     documents, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")

@@ -4,7 +4,8 @@ A logistic regression over sparse word n-grams tells licence families apart, wit
 a class of its own for everything else. It learns from varied copies of short
 public notices and from ordinary paragraphs. Its confidence is calibrated on
 variants it has not seen, and every prediction is confirmed by comparing the
-paragraph with the notices of the predicted family.
+paragraph with the notices of the predicted family. Each line is tried by itself
+and, as notices are often wrapped, together with its neighbours.
 """
 
 from __future__ import annotations
@@ -36,7 +37,9 @@ NOTICES = {
     "GPL": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
             "SPDX-License-Identifier: GPL-3.0-or-later"],
-    "LGPL": ["This library is licensed under the GNU Lesser General Public License, version 2.1.", "SPDX-License-Identifier: LGPL-2.1-only"],
+    "LGPL": ["This library is licensed under the GNU Lesser General Public License, version 2.1.",
+             "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+             "SPDX-License-Identifier: LGPL-2.1-only"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
     "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "Text is available under the Creative Commons Attribution-ShareAlike License."],
@@ -60,6 +63,9 @@ BACKGROUND = 2000
 LEAST_CONFIDENCE = 0.5
 # Share of a notice's word pairs, by rarity, that a paragraph must hold to confirm it.
 LEAST_OVERLAP = 0.6
+# Words on the lines between the first and the last line of a wrapped notice, at
+# most; twice the longest notice.
+MOST_BETWEEN = 50
 
 
 def _grams(words: list[str], known: set[str] | dict) -> list[str]:
@@ -86,13 +92,19 @@ class LicenceModel:
         self.families, self.number, self.weights, self.temperature = families, number, weights, temperature
         self.vocabulary = {g for g in number if " " not in g}
         self.notices = {f: [set(zip(w, w[1:])) for w in map(_words, NOTICES[f])] for f in families[1:]}
+        self.pairs = set().union(*[notice for notices in self.notices.values() for notice in notices])
 
     def features(self, words: list[str]) -> list[int]:
         return sorted({self.number[g] for g in _grams(words, self.vocabulary) if g in self.number})
 
     def classify(self, paragraph: str) -> tuple[str, float] | None:
         """The licence family a paragraph names and the confidence in it, or None."""
-        words = _words(paragraph)
+        return self._classify(_words(paragraph))
+
+    def _overlap(self, family: str, pairs: set[tuple[str, str]]) -> float:
+        return max(len(notice & pairs) / len(notice) for notice in self.notices[family])
+
+    def _classify(self, words: list[str]) -> tuple[str, float] | None:
         if self.vocabulary.isdisjoint(words):
             return None
         scores = self.weights[self.features(words)].sum(axis=0) + self.weights[-1]
@@ -101,19 +113,60 @@ class LicenceModel:
         best = int(shares.argmax())
         if best == 0 or shares[best] < LEAST_CONFIDENCE:
             return None
-        pairs = set(zip(words, words[1:]))
-        overlap = max(len(notice & pairs) / len(notice) for notice in self.notices[self.families[best]])
+        overlap = self._overlap(self.families[best], set(zip(words, words[1:])))
         return (self.families[best], float(shares[best])) if overlap >= LEAST_OVERLAP else None
 
-    def scan(self, text: str | None) -> list[tuple[int, str, float]]:
-        """(paragraph number from 0, family, confidence) of every licence notice in a text."""
-        found = []
-        for i, paragraph in enumerate((text or "").split("\n")):
-            match = self.classify(paragraph)
-            if match:
-                found.append((i, *match))
+    def _wrapped(self, lines: list[list[str]], alone: list[tuple[str, float] | None]) -> list[tuple[int, str, float]]:
+        """Notices that only neighbouring lines of one paragraph hold together, by their first line."""
+        def joined(i: int, j: int) -> list[str]:
+            return [word for line in lines[i:j] for word in line]
+
+        def match(i: int, j: int) -> tuple[str, float] | None:
+            """The family of lines i to j - 1, if no line names it by itself and together they hold more of a notice than each."""
+            words = joined(i, j)
+            pairs = self.pairs.intersection(zip(words, words[1:]))
+            if all(self._overlap(f, pairs) < LEAST_OVERLAP for f in self.notices):
+                return None
+            named = self._classify(words)
+            if not named or any(a and a[0] == named[0] for a in alone[i:j]):
+                return None
+            most = max(self._overlap(named[0], set(zip(line, line[1:]))) for line in lines[i:j])
+            return named if self._overlap(named[0], pairs) > most else None
+
+        whole = joined(0, len(lines))
+        pairs = self.pairs.intersection(zip(whole, whole[1:]))
+        if all(self._overlap(f, pairs) < LEAST_OVERLAP for f in self.notices):
+            return []
+        found, i = [], 0
+        while i < len(lines) - 1:
+            end, between, named = i + 2, 0, match(i, i + 2)
+            while not named and end < len(lines) and between + len(lines[end - 1]) <= MOST_BETWEEN:
+                between += len(lines[end - 1])
+                end += 1
+                named = match(i, end)
+            if named:
+                # Lines before the notice are left out again.
+                while i + 2 < end and (fewer := match(i + 1, end)) and fewer[0] == named[0]:
+                    i, named = i + 1, fewer
+                found.append((i, *named))
+                i = end
+            else:
+                i += 1
         return found
 
+    def scan(self, text: str | None) -> list[tuple[int, str, float]]:
+        """(line number from 0, family, confidence) of every licence notice in a text; a wrapped one stands at its first line."""
+        lines = [_words(line) for line in (text or "").split("\n")]
+        alone = [self._classify(words) for words in lines]
+        found = [(i, *match) for i, match in enumerate(alone) if match]
+        start = 0
+        # Lines without words, such as bare comment marks, end a paragraph.
+        for end in [i for i, words in enumerate(lines) if not words] + [len(lines)]:
+            if end - start > 1:
+                found += [(start + i, *match) for i, *match in self._wrapped(lines[start:end], alone[start:end])]
+            start = end + 1
+        return sorted(found)
+
 
 def _fit(rows: list[list[int]], labels: np.ndarray, n_features: int, n_classes: int, rounds: int = 400) -> np.ndarray:
     """Softmax regression by gradient steps; the last row of the weights is the bias."""
@@ -176,7 +229,7 @@ def train(documents: DataFrame, size: int = BACKGROUND) -> LicenceModel:
 def scan_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     """One row per document: doc_id and ``notices``, an array of (paragraph, family, confidence).
 
-    Paragraphs are lines. NULL and blank texts have no notices; repeated rows are
+    ``paragraph`` is the number of the line, from 0, on which a notice starts. NULL and blank texts have no notices; repeated rows are
     reported each.
     """
     def scan(texts: pd.Series) -> pd.Series:

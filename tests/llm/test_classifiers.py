@@ -123,6 +123,26 @@ def test_licences_in_documents(spark, sf_mid, odd_documents, no_documents):
     assert licenses.scan_licences(no_documents, licenses.train(no_documents)).count() == 0
 
 
+def test_licences_wrapped_over_lines():
+    model = licenses.fit(["The river ran past the old mill and the public house.", "He read the paper in the garden."] * 20)
+    gpl = """# Tools for the garden
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    lgpl = """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version."""
+    assert [(i, f) for i, f, _ in model.scan(gpl)] == [(2, "GPL")]
+    assert [(i, f) for i, f, _ in model.scan(lgpl)] == [(0, "LGPL")]
+    narrow = "The old mill stood by the river.\nThis work is licensed\nunder a Creative Commons\nAttribution 4.0\nInternational License.\nIt rained."
+    assert [(i, f) for i, f, _ in model.scan(narrow)] == [(1, "CC-BY")]
+    assert [(i, f) for i, f, _ in model.scan("He came.\nReleased under the MIT License.\nHe left.")] == [(1, "MIT")]
+    assert model.scan("\n".join(licenses.ORDINARY)) == []
+
+
 def test_languages_of_documents_and_pages(spark, sf_mid, odd_documents, no_documents):
     documents = spark.read.parquet(f"{sf_mid}/documents.parquet")
     evidence = language_id.document_evidence(documents).withColumnRenamed("doc_id", "key")

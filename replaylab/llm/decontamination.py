@@ -42,13 +42,8 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
             .select("length", F.xxhash64("window").alias("window_hash"), "window", "item_ids"))
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """One row per doc_id: n_words, item_ids (items with a window in the text) and hit_words (their word numbers from 1).
-
-    Rows that share a doc_id, or have none, are reported together, with the
-    largest n_words. NULL and blank texts have no words and no hits. Without
-    benchmark items nothing is hit.
-    """
+def _hits(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """One row per ``key`` of ``texts`` (key, text): n_words, item_ids and hit_words. Rows of one key must have equal texts."""
     windows = benchmark_windows(benchmark, window_words)
     sizes = windows.groupBy("length").count().collect()  # at most window_words rows
     lengths = sorted(r["length"] for r in sizes) or [window_words]
@@ -57,7 +52,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
     # Start 0 stands for the document itself and carries its number of words.
     starts = F.sequence(F.when(F.col("size_of_window") == lengths[0], 0).otherwise(1),
                         F.greatest(F.size("words") - F.col("size_of_window") + 1, F.lit(0)))
-    scanned = (documents.select("doc_id", words(F.col("text")).alias("words"))
+    scanned = (texts.select("key", words(F.col("text")).alias("words"))
                .select("*", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("size_of_window"))
                .where((F.col("size_of_window") == lengths[0]) | (F.size("words") >= F.col("size_of_window")))
                .select("*", F.explode(starts).alias("start"))
@@ -65,30 +60,43 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
     same = ((F.col("found_hash") == F.col("window_hash")) & (F.col("size_of_window") == F.col("length"))
             & (_window_at(F.greatest("start", F.lit(1)), F.col("size_of_window")) == F.col("window")))
     hits = (scanned.join(windows, same, "left").where("start = 0 OR length IS NOT NULL")
-            .select("doc_id", F.when(F.col("start") == 0, F.size("words")).alias("n_words"), "item_ids",
+            .select("key", F.when(F.col("start") == 0, F.size("words")).alias("n_words"), "item_ids",
                     F.when(F.col("length").isNotNull(), F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)).alias("span")))
-    return hits.groupBy("doc_id").agg(
+    return hits.groupBy("key").agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"),
         F.array_distinct(F.flatten(F.collect_set("span"))).alias("hit_words"))
 
 
+def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """One row per document: doc_id, n_words, item_ids (items with a window in the text) and hit_words (their word numbers from 1).
+
+    Rows that share a doc_id, or have none, are reported each. NULL and blank
+    texts have no words and no hits. Without benchmark items nothing is hit.
+    """
+    rows = documents.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("key"), "text")
+    return _hits(rows, benchmark, window_words).select("key.doc_id", "n_words", "item_ids", "hit_words")
+
+
 def remove_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, mode: str = "documents") -> DataFrame:
     """The documents without benchmark passages, in their own columns.
 
     ``mode="documents"`` drops every document with a hit; ``mode="spans"`` keeps
     it and cuts the hit words out of its text, leaving what stands between words.
-    Documents without hits, blank and NULL texts are returned as they are.
+    Documents without hits, blank and NULL texts are returned as they are. Each row
+    is judged by its own text, whatever its doc_id.
     """
-    hit = contamination(documents, benchmark, window_words).where(F.size("hit_words") > 0).select("doc_id", "hit_words")
+    key = F.sha2("text", 256).alias("key")
+    hit = (_hits(documents.select(key, "text"), benchmark, window_words).where(F.size("hit_words") > 0)
+           .select(F.col("key").alias("hit_key"), "hit_words"))
     if mode == "documents":
-        return (documents.select(record(documents), F.col("doc_id").alias("key"))
-                .join(hit.select(F.col("doc_id").alias("hit_id")), F.col("key").eqNullSafe(F.col("hit_id")), "left_anti")
+        return (documents.select(record(documents), key)
+                .join(hit.select("hit_key"), F.col("key") == F.col("hit_key"), "left_anti")
                 .select("record.*"))
     if mode != "spans":
         raise ValueError(f"unknown mode {mode!r}")
-    joined = (documents.select(record(documents), F.col("doc_id").alias("key"), F.col("text").alias("body"))
-              .join(hit.withColumnRenamed("doc_id", "hit_id"), F.col("key").eqNullSafe(F.col("hit_id")), "left"))
+    joined = (documents.select(record(documents), key, F.col("text").alias("body"))
+              .join(hit, F.col("key") == F.col("hit_key"), "left"))
     between = F.split("body", WORD, -1)
     found = F.regexp_extract_all("body", F.lit(f"({WORD})"), F.lit(1))
     kept = F.transform(found, lambda word, i: F.when(F.array_contains("hit_words", i + 1), F.lit("")).otherwise(word))

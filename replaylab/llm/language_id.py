@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from replaylab.llm.frames import record
 from replaylab.session import materialize
 
 # Scoring runs in Python workers, which need not have this package installed:
@@ -180,9 +181,11 @@ def document_evidence(documents: DataFrame) -> DataFrame:
 def keep_identified(documents: DataFrame) -> DataFrame:
     """The documents whose language is identified, in their own columns.
 
-    Rows that share a doc_id stay if one of them does; rows without one stay.
+    Each row is judged by its own text, declaration and source, whatever its doc_id.
     """
-    evidence = document_evidence(documents).withColumnRenamed("doc_id", "key")
-    judged = identify(evidence, train(evidence))
-    rejected = judged.groupBy("key").agg(F.max("accepted").alias("stays")).where(~F.col("stays")).select(F.col("key").alias("doc_id"))
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    def key(declared: Column, host: Column) -> Column:
+        return F.struct(F.sha2("text", 256).alias("text"), declared.alias("declared"), host.alias("host"))
+    evidence = document_evidence(documents).withColumn("key", key(F.col("declared"), F.col("host"))).drop("doc_id")
+    rejected = identify(evidence, train(evidence)).where("NOT accepted").select(F.col("key").alias("rejected")).distinct()
+    return (documents.select(record(documents), key(F.lower("lang"), F.col("source")).alias("key"))
+            .join(rejected, F.col("key") == F.col("rejected"), "left_anti").select("record.*"))

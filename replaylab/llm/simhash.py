@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylab.llm.components import connected_components
+from replaylab.llm.frames import record
 from replaylab.session import materialize
 
 # The fingerprint function runs in Python workers, which need not have this
@@ -107,11 +108,14 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without near duplicates: of each group only the one with the least doc_id stays.
+    """The documents without near duplicates: of each group only the row with the least doc_id stays.
 
-    Rows that share a doc_id stay or go together; rows without one stay.
+    Of rows that share that doc_id one stays; rows without a doc_id come last.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    dropped = (groups.groupBy("doc_id").agg(F.max(F.col("component_id") == F.col("doc_id")).alias("stays"))
-               .where(~F.col("stays")).select("doc_id"))
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    rows = materialize(documents.select(record(documents), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "record.text"), shingle_words, max_bits)
+    ids = rows.select("row", F.col("record.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row"))
+    stays = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+             .groupBy("component_id").agg(first.alias("first")).select("first.row"))
+    return rows.join(stays, "row", "left_semi").select("record.*")

@@ -163,6 +163,12 @@ def test_languages_of_documents_and_pages(spark, sf_mid, odd_documents, no_docum
     assert language_id.keep_identified(no_documents).count() == 0
 
 
+def test_rows_without_language_go_whatever_their_id(spark):
+    rows = [(None, "the river and the house", "en", "a"), (None, "123", "en", "a"), (None, None, None, None), (5, "the house by the river", "en", "a"), (5, "", "en", "a")]
+    kept = language_id.keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[3]], key=str)
+
+
 def test_hosts_without_much_evidence_follow_their_suffix(spark):
     rows = [("big.fr", "fr", [0.0, 1.0])] * 200 + [("new.fr", "fr", [0.5, 0.5])] + [("x.com", "com", [1.0, 0.0])] * 300
     priors = {r.host: r.prior for r in language_id.host_priors(spark.createDataFrame(rows, "host string, suffix string, evidence array<double>"), ["en", "fr"]).collect()}

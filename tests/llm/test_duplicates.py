@@ -71,11 +71,18 @@ def test_near_duplicates_of_odd_rows(odd_documents, no_documents):
     blank = "0" * 16
     assert found[4, blank] == found[5, blank] == found[6, blank] == 4
     assert found[9, f"{plain_fingerprint('long text ' * 4):016x}"] == 9
-    assert simhash.keep_one_per_group(odd_documents).where("doc_id = 11").count() == 2
+    assert simhash.keep_one_per_group(odd_documents).where("doc_id = 11").count() == 1
     assert simhash.near_duplicate_groups(no_documents).count() == 0
     assert simhash.keep_one_per_group(no_documents).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(None, "one text without an id"), (None, "one text without an id"), (7, "another text here"), (7, "another text here"), (None, "another text here"),
+            (7, "something else with the same id")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(set(rows) - {rows[4]}, key=str)
+
+
 def plain_exact(rows):
     groups = defaultdict(list)
     for doc_id, text in rows:

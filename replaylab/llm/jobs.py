@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylab.llm import decontamination, exact_dedup, language_id, licenses, line_dedup, mixing, secret_scan, sharding, simhash, toxicity
+from replaylab.llm import decontamination, exact_dedup, language_id, licenses, line_dedup, mixing, prefix_trie, secret_scan, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,11 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = documents.withColumn("key", F.struct("doc_id", none.alias("page_id"))).drop("doc_id").unionByName(
         pages.withColumn("key", F.struct(none.alias("doc_id"), "page_id")).drop("page_id"))
     return language_id.identify(both, language_id.train(both)).select("key.doc_id", "key.page_id", "language", "confidence", "accepted")
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Each opening that conversations share, with its members, what follows it and a digest of those that end there."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    return (nodes.join(prefix_trie.member_digests(ends), "node", "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+                    F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256")))

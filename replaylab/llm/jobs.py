@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylab.llm import decontamination, exact_dedup, language_id, licenses, line_dedup, mixing, prefix_trie, secret_scan, sharding, simhash, toxicity
+from replaylab.llm import decontamination, exact_dedup, language_id, licenses, line_dedup, mixing, prefix_trie, repeated_passages, secret_scan, sharding, simhash, token_alignment, toxicity
+from replaylab.session import materialize
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -97,3 +98,19 @@ def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     return (nodes.join(prefix_trie.member_digests(ends), "node", "left")
             .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
                     F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
+
+
+def repeated_passages_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand earlier in a passage of twenty, and a digest of the rest."""
+    cut = repeated_passages.cut_repeated_passages(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual the pairs that end together are."""
+    aligned = token_alignment.align_tokens(_table(spark, tables_dir, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    # Written once, as the texts would otherwise be encoded again for every use.
+    kept = materialize(aligned.select("doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "linked_a", "linked_b"), "alignments")
+    return token_alignment.rate_alignments(kept).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")

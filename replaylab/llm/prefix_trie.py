@@ -134,22 +134,22 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, block_
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """SHA-256 over the pieces of each node, which arrive node by node and in order."""
-    current, digest = None, hashlib.sha256()
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"node_a": a, "node_b": b, "digest": d.hexdigest()} for a, b, d in rows])
 
-    def row() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"node_a": pa.array([current[0]], pa.int64()), "node_b": pa.array([current[1]], pa.int64()),
-                                           "digest": [digest.hexdigest()]})
+    rows: list[tuple] = []
     for batch in batches:
-        for a, b, piece in zip(*(column.to_pylist() for column in batch.columns)):
-            if (a, b) != current:
-                if current:
-                    yield row()
-                current, digest = (a, b), hashlib.sha256()
+        if len(rows) > 1:  # the last node may go on in this batch
+            yield packed(rows[:-1])
+            rows = rows[-1:]
+        for a, b, ids in zip(*(column.to_pylist() for column in batch.columns)):
+            if rows and rows[-1][:2] == (a, b):
+                rows[-1][2].update(b",")
             else:
-                digest.update(b",")
-            digest.update(piece.encode())
-    if current:
-        yield row()
+                rows.append((a, b, hashlib.sha256()))
+            rows[-1][2].update(ids.encode())
+    if rows:
+        yield packed(rows)
 
 
 def member_digests(ends: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Arrow batches of texts, a few megabytes at a time."""
+"""Arrow batches in pieces of bounded size."""
 
 from __future__ import annotations
 
@@ -14,11 +14,12 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def text_slices(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Neighbouring rows of ``batch`` whose first column, a text, takes up to ``most_bytes``; longer texts come alone."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+def slices(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows of ``batch`` whose first column, texts or lists, holds up to ``most`` bytes or values; larger rows come alone."""
+    length = pc.list_value_length if pa.types.is_list(batch.column(0).type) else pc.binary_length
+    sizes = np.cumsum(pc.fill_null(length(batch.column(0)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < batch.num_rows:
-        to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + most_bytes, "right")))
+        to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + most, "right")))
         yield batch.slice(at, to - at)
         at = to

@@ -27,7 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replaylab.llm.arrow_batches import text_slices
+from replaylab.llm.arrow_batches import slices
 from replaylab.session import materialize
 
 # The passes run in Python workers, which need not have this package installed:
@@ -146,7 +146,7 @@ def _fill_sketch(width: int):
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [np.zeros(0, U)], 0
         for batch in batches:
-            for part in text_slices(batch, SLICE_BYTES):
+            for part in slices(batch, SLICE_BYTES):
                 runs = _windows(*_hashed_words(part.column(0)), width)[2]
                 held += [_cells(runs, row) for row in range(SKETCH_ROWS)]
                 n += SKETCH_ROWS * len(runs)
@@ -195,7 +195,7 @@ def _name_suspects(sketch, width: int):
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = _loaded(sketch.value)
         for batch in batches:
-            for part in text_slices(batch, SLICE_BYTES):
+            for part in slices(batch, SLICE_BYTES):
                 hashes, firsts = _hashed_words(part.column(0))
                 starts = _suspects(bits, hashes, firsts, width)
                 if len(starts):
@@ -211,7 +211,7 @@ def _cut_later(sketch, width: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = _loaded(sketch.value)
         for batch in batches:
-            for part in text_slices(batch, SLICE_BYTES):
+            for part in slices(batch, SLICE_BYTES):
                 hashes, firsts = _hashed_words(part.column(0))
                 later = np.zeros(len(hashes) + 1, bool)
                 later[_suspects(bits, hashes, firsts, width)] = True

@@ -28,7 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replaylab.llm.arrow_batches import text_slices
+from replaylab.llm.arrow_batches import slices
 
 # The encoders run in Python workers, which need not have this package installed:
 # ship it with the tasks by value.
@@ -36,7 +36,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How byte-level tokenizers split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_BYTES = 2 << 20
+# Bytes of text, and links, handled at once in a task.
+SLICE_BYTES, SLICE_LINKS = 1 << 20, 1 << 19
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, groups string, linked_a array<int>, linked_b array<int>"
 
 
@@ -97,7 +98,7 @@ def _align(ranks, model):
         lengths_a, lengths_b = pc.binary_length(spelled_a), pc.binary_length(spelled_b)
         kind = pa.list_(pa.int32())
         for batch in batches:
-            for part in text_slices(batch, SLICE_BYTES):
+            for part in slices(batch, SLICE_BYTES):
                 texts = [t or "" for t in part.column(0).to_pylist()]
                 a = pa.array([encoder.encode_ordinary(" " + t) if t else [] for t in texts], kind)
                 b = pa.array(pieces.encode(texts, num_threads=1), kind)
@@ -143,8 +144,9 @@ def align_tokens(documents: DataFrame, byte_level_path: str | None = None, piece
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = pa.table({"a": batch.column(0).flatten(), "b": batch.column(1).flatten()})
-        yield from pairs.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")]).rename_columns(["a", "b", "links"]).to_batches()
+        for part in slices(batch, SLICE_LINKS):
+            pairs = pa.table({"a": part.column(0).flatten(), "b": part.column(1).flatten()})
+            yield from pairs.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")]).rename_columns(["a", "b", "links"]).to_batches()
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -157,13 +159,14 @@ def _rate(table):
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, best = table.value
         for batch in batches:
-            linked = batch.column(1)
-            at = np.searchsorted(keys, _pair_keys(linked.flatten().to_numpy(), batch.column(2).flatten().to_numpy()))
-            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(linked).to_numpy())])
-            sums = [np.concatenate([[0], np.cumsum(x[at])])[ends] for x in (best, counts)]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(i) for i in (0, *range(3, batch.num_columns))], pa.array(np.diff(ends)), *[pa.array(np.diff(s)) for s in sums]],
-                [*[batch.schema.names[i] for i in (0, *range(3, batch.num_columns))], "n_links", "n_best", "count_sum"])
+            for part in slices(batch, SLICE_LINKS):
+                linked = part.column(0)
+                at = np.searchsorted(keys, _pair_keys(linked.flatten().to_numpy(), part.column(1).flatten().to_numpy()))
+                ends = np.concatenate([[0], np.cumsum(pc.list_value_length(linked).to_numpy())])
+                sums = [np.concatenate([[0], np.cumsum(x[at])])[ends] for x in (best, counts)]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[2:], pa.array(np.diff(ends)), *[pa.array(np.diff(s)) for s in sums]],
+                    [*part.schema.names[2:], "n_links", "n_best", "count_sum"])
     return rate
 
 
@@ -182,6 +185,6 @@ def rate_alignments(aligned: DataFrame) -> DataFrame:
     table = table.assign(key=_pair_keys(table["a"].to_numpy(), table["b"].to_numpy())).sort_values("key")
     best = (table["links"] == table.groupby("b")["links"].transform("max")).to_numpy(np.int64)
     shared = aligned.sparkSession.sparkContext.broadcast((table["key"].to_numpy(), table["links"].to_numpy(np.int64), best))
-    others = [f for f in aligned.schema if f.name not in ("doc_id", "linked_a", "linked_b")]
+    others = [f for f in aligned.schema if f.name not in ("linked_a", "linked_b")]
     result = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in others] + ["n_links bigint", "n_best bigint", "count_sum bigint"])
-    return aligned.select("doc_id", "linked_a", "linked_b", *[f"`{f.name}`" for f in others]).mapInArrow(_rate(shared), f"doc_id bigint, {result}")
+    return aligned.select("linked_a", "linked_b", *[f"`{f.name}`" for f in others]).mapInArrow(_rate(shared), result)

@@ -37,7 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How byte-level tokenizers split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes of text, and links, handled at once in a task.
-SLICE_BYTES, SLICE_LINKS = 1 << 20, 1 << 19
+SLICE_BYTES, SLICE_LINKS = 1 << 18, 1 << 17
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, groups string, linked_a array<int>, linked_b array<int>"
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replaylab.functions.columns import conform_measure
 from replaylab.operators.polls import distinct_polls
+from replaylab.session import materialize
 from replaylab.sources.schemas import MEASURES
+from replaylab.sources.warehouse import read_partitions
 
 AUDIO_EXPORT_MEASURES = ("acousticness", "danceability", "energy", "liveness", "loudness", "tempo", "valence")
 
@@ -39,7 +41,11 @@ def one_response_per_song(responses: DataFrame) -> DataFrame:
     Keeping the lookup unique means a join on it never multiplies plays.
     ``min`` of a struct folds map-side, so a song landed many times is cheap.
     """
-    rows = audio_feature_rows(responses)
+    return least_measures(audio_feature_rows(responses))
+
+
+def least_measures(rows: DataFrame) -> DataFrame:
+    """One row of measures per song_id: the least."""
     packed = F.struct(*[F.col(m) for m in MEASURES])
     return (rows.groupBy("song_id").agg(F.min(packed).alias("m"))
             .select("song_id", *[F.col(f"m.{m}").alias(m) for m in MEASURES]))
@@ -88,14 +94,45 @@ def unrepeated_poll_songs(items: DataFrame, repeats: str = "drop") -> DataFrame:
     raise ValueError("repeats must be 'drop' or 'first'")
 
 
-def audio_features_to_load(polls: DataFrame, responses: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows to append to audio_features: polled songs without stored measures.
+def measures_to_load(items: DataFrame, responses: DataFrame | MeasureLookup, stored: DataFrame) -> DataFrame:
+    """Rows to append to audio_features: songs of ``landed_items`` without stored measures.
 
     A song qualifies when it occurs exactly once in at least one poll, is not
     stored yet and has a response with data; measures are rounded to the
     table's decimals and written by name.
     """
-    per_poll = poll_song_items(polls).groupBy("poll_id", "song_id").count()
-    once = per_poll.where("count = 1").select("song_id").distinct()
+    once = items.where("once").select("song_id").distinct()
     fresh = once.join(stored.select("song_id"), "song_id", "left_anti")
-    return conform_audio_features(fresh.join(one_response_per_song(responses), "song_id", "inner"))
+    found = responses.of(fresh) if isinstance(responses, MeasureLookup) else fresh.join(one_response_per_song(responses), "song_id")
+    return conform_audio_features(found)
+
+
+MEASURE_BUCKETS = 64
+
+
+class MeasureLookup:
+    """Measures by song, stored in buckets, so that a lookup of a few songs reads only their buckets.
+
+    Responses are reduced to one row per song when they are added; nothing is
+    aggregated again but the rows of the songs asked for. Responses can be added at any
+    time; where several disagree, the least row counts, as in ``one_response_per_song``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = MEASURE_BUCKETS):
+        self.spark, self.path, self.buckets = spark, path, buckets
+        self.schema = f"song_id string, {', '.join(f'{m} double' for m in MEASURES)}, bucket int"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("song_id"), F.lit(self.buckets)).cast("int").alias("bucket")
+
+    def add(self, responses: DataFrame) -> MeasureLookup:
+        rows = one_response_per_song(responses).where("song_id IS NOT NULL").withColumn("bucket", self._bucket())
+        rows.repartition("bucket").sortWithinPartitions("bucket", "song_id").write.mode("append").partitionBy("bucket").parquet(self.path)
+        return self
+
+    def of(self, songs: DataFrame) -> DataFrame:
+        """song_id and measures of the ``songs`` (song_id) that have any."""
+        songs = materialize(songs.select("song_id"), "songs-to-look-up")
+        buckets = [r.bucket for r in songs.select(self._bucket()).distinct().collect()]  # at most as many as there are buckets
+        stored = read_partitions(self.spark, self.path, self.schema).where(F.col("bucket").isin(buckets))
+        return least_measures(stored.join(songs, "song_id", "left_semi"))

@@ -5,13 +5,15 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from replaylab.operators import audio as A
 from replaylab.operators import loads as L
 from replaylab.operators import polls as P
-from replaylab.session import checkpoint_root, materialize, scratch_path
-from replaylab.sources.tables import TableFolder
+from replaylab.operators.audio import MeasureLookup
+from replaylab.session import materialize, scratch_path
+from replaylab.sources.tables import MALFORMED_LINE, TableFolder
 from replaylab.sources.warehouse import TABLES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,21 +21,39 @@ log = logging.getLogger(__name__)
 RESULT_SCHEMA = "table string, rows_added bigint"
 
 
-def load(polls: DataFrame, responses: DataFrame, warehouse: Warehouse,
+def land(polls: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The items of a batch of polls as one written table, and what was met on the way: items, skipped and malformed.
+
+    The polls are read once; the counts are observed while the table is written.
+    ``skipped`` items have no track id or no readable play time, ``malformed`` lines
+    could not be parsed.
+    """
+    met = Observation()
+    whole = F.col(MALFORMED_LINE).isNull()
+    items = P.landed_items(polls).observe(
+        met, F.count_if(whole).alias("items"), F.count_if(whole & F.col("unique_id").isNull()).alias("skipped"), F.count_if(~whole).alias("malformed"))
+    return materialize(items, "landed-items"), met.get
+
+
+def load(polls: DataFrame, responses: DataFrame | MeasureLookup, warehouse: Warehouse,
          inserted_at: Column | None = None) -> DataFrame:
     """Append the new rows of a batch of polls to all four tables; returns rows added per table.
 
-    New rows are materialised (written to the shared checkpoint folder) and
-    counted before they are appended: the anti join would otherwise be
+    The polls are flattened once into a table of items, from which all four tables
+    take their new rows. These are materialised (written to the shared checkpoint
+    folder) and counted before they are appended: the anti join would otherwise be
     re-evaluated against a table that already holds them. The four tables
     depend only on their own stored keys, so they load as concurrent jobs.
     A rerun adds nothing; a rerun after a partial failure completes the
-    missing tables.
+    missing tables. Lines that could not be parsed go to the warehouse's quarantine.
     """
     spark = polls.sparkSession
-    checkpoint_root(spark)
+    items, met = land(polls)
+    if met["malformed"]:
+        warehouse.set_aside("polls", items.where(F.col(MALFORMED_LINE).isNotNull()).select(MALFORMED_LINE))
+    set_aside_responses(responses, warehouse)
     stored = {t: warehouse.read(t) for t in TABLES}
-    fresh = L.rows_to_load(polls, responses, stored, inserted_at)
+    fresh = L.rows_to_load(items, responses, stored, inserted_at)
 
     def load_table(table: str) -> tuple[str, int]:
         rows = materialize(fresh[table], f"new-{table}")
@@ -42,17 +62,19 @@ def load(polls: DataFrame, responses: DataFrame, warehouse: Warehouse,
             warehouse.append(table, rows)
         return table, n
 
-    def count_skipped() -> int:
-        return P.play_times(polls).where("unique_id IS NULL").count()
-
-    with ThreadPoolExecutor(max_workers=len(TABLES) + 1) as pool:
-        skipped = pool.submit(count_skipped)
+    with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
         counts = list(pool.map(load_table, TABLES))
-        if skipped.result():
-            log.info("skipped %d polled items without a track id or a readable play time", skipped.result())
+    log.info("landed %(items)d items, skipped %(skipped)d without a track id or a readable play time, set aside %(malformed)d malformed lines", met)
     return spark.createDataFrame(counts, RESULT_SCHEMA)
 
 
+def set_aside_responses(responses: DataFrame | MeasureLookup, warehouse: Warehouse) -> None:
+    """Quarantine the lines of audio responses that could not be parsed."""
+    if isinstance(responses, DataFrame) and MALFORMED_LINE in responses.columns:
+        malformed = materialize(responses.where(F.col(MALFORMED_LINE).isNotNull()).select("song_id", MALFORMED_LINE), "unparsed-responses")
+        warehouse.set_aside("audio_responses", malformed.select(MALFORMED_LINE))
+
+
 def snapshot_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """A new warehouse in the shared scratch folder on top of the stored tables in ``tables_dir``."""
     t = TableFolder(spark, tables_dir)

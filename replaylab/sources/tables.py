@@ -13,16 +13,25 @@ from pyspark.sql import types as T
 from replaylab.sources import schemas
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with a declared schema; columns missing in the files come back NULL."""
-    reader = spark.read.schema(schema)
+# Beside what a line of JSON holds, readers return the line itself if it can't be parsed.
+MALFORMED_LINE = "malformed_line"
+
+
+def landing_format(reader, schema: T.StructType, fmt: str):
+    """Set up a batch or stream reader for landed files; JSON Lines get the column MALFORMED_LINE."""
     if fmt == "parquet":
-        return reader.parquet(path)
+        return reader.schema(schema).format(fmt)
     if fmt == "json":
-        return reader.option("mode", "PERMISSIVE").json(path)
+        schema = T.StructType([*schema.fields, T.StructField(MALFORMED_LINE, T.StringType())])
+        return reader.schema(schema).format(fmt).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", MALFORMED_LINE)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read ``path`` with a declared schema; columns missing in the files come back NULL."""
+    return landing_format(spark.read, schema, fmt).load(path)
+
+
 def read_polls(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed poll responses: listener_id, poll_id, fetched_at, items."""
     return read_declared(spark, path, schemas.POLLS, fmt)

@@ -14,27 +14,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from replaylab.functions.columns import PLAY_TIME_ZONE, minutes
+from replaylab.operators.audio import MeasureLookup
 from replaylab.operators.polls import explode_items, fact_columns
 from replaylab.operators.ranking import keep_first
-from replaylab.plans.ingest import load
+from replaylab.plans.ingest import load, set_aside_responses
+from replaylab.session import scratch_path
 from replaylab.sources import schemas
+from replaylab.sources.tables import landing_format
 from replaylab.sources.warehouse import Warehouse, read_partitions
 
 
 def read_poll_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                      fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed poll files of ``folder`` (optionally only names matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(schemas.POLLS)
+    reader = landing_format(spark.readStream, schemas.POLLS, fmt)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.format(fmt).load(folder)
+    return reader.load(folder)
 
 
-def start_ingest(polls: DataFrame, responses: DataFrame, warehouse: Warehouse, checkpoint: str,
+def start_ingest(polls: DataFrame, responses: DataFrame | MeasureLookup, warehouse: Warehouse, checkpoint: str,
                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Run the batch load on every micro-batch of a poll stream."""
+    """Run the batch load on every micro-batch of a poll stream.
+
+    Audio responses are stored by song once, before the stream starts (or come so
+    stored); a micro-batch then reads only the buckets of the songs it adds.
+    """
+    if isinstance(responses, DataFrame):
+        set_aside_responses(responses, warehouse)
+        responses = MeasureLookup(warehouse.spark, scratch_path(warehouse.spark, "measures")).add(responses)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         load(batch, responses, warehouse)

@@ -28,11 +28,15 @@ def test_per_listener_top_k_limits_before_the_shuffle(spark, data_root):
 
 def test_new_plays_reads_only_the_batch_dates(spark, data_root, scratch):
     from replaylab.operators import loads as L
+    from replaylab.plans.ingest import land
     from replaylab.sources.tables import TableFolder, read_warehouse_table
     t = TableFolder(spark, f"{data_root}/sf0.01")
     t.plays().write.partitionBy("play_date").parquet(f"{scratch}/plays")
     stored = read_warehouse_table(spark, f"{scratch}/plays", "plays")
     df = L.new_plays(t.polls(), stored)
     df.write.format("noop").mode("overwrite").save()
-    plan = _plan(df)
-    assert "dynamicpruningexpression(play_date" in plan
+    assert "dynamicpruningexpression(play_date" in _plan(df)
+    # The load takes the dates from its written items.
+    df = L.plays_to_load(land(t.polls())[0], stored)
+    df.write.format("noop").mode("overwrite").save()
+    assert "dynamicpruningexpression(play_date" in _plan(df)

@@ -148,4 +148,6 @@ def test_landed_json_reads_like_parquet(spark, data_root, scratch):
     parquet = read_polls(spark, f"{data_root}/odd/polls.parquet")
     parquet.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{scratch}/polls-json")
     json_rows = read_polls(spark, f"{scratch}/polls-json", fmt="json")
+    assert {r.malformed_line for r in json_rows.select("poll_id", "malformed_line").collect()} == {None}
+    json_rows = json_rows.drop("malformed_line")
     assert parquet.exceptAll(json_rows).count() == 0 and json_rows.exceptAll(parquet).count() == 0

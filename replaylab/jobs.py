@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from replaylab.plans import catalog, digest, ingest, similarity, sql_functions, streams, upkeep, warehouse, weekly
+from replaylab.plans import catalog, digest, habits, ingest, names, similarity, sql_functions, streams, upkeep, warehouse, weekly
 
 JOBS = {
     # Weekly reports, overall and per listener.
@@ -89,4 +89,11 @@ JOBS = {
     "audio_request_backlog": upkeep.audio_request_backlog,
     "listener_genre_profile": upkeep.listener_genre_profile,
     "listener_audio_trend": upkeep.listener_audio_trend,
+    # Habits, and names that change.
+    "daily_play_totals": habits.daily_play_totals,
+    "listening_sessions": habits.listening_sessions,
+    "songs_played_next": habits.songs_played_next,
+    "stale_dimension_names": names.stale_dimension_names,
+    "dimension_name_history": names.dimension_name_history,
+    "plays_with_names_then": names.plays_with_names_then,
 }

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaylab.functions.columns import decade_label, hours, minutes, release_year
-from replaylab.operators.ranking import top_k
+from replaylab.operators.ranking import keep_first, top_k
 from replaylab.sources.schemas import MEASURES
 
 
@@ -63,8 +63,8 @@ def enrich_window(window: DataFrame, artists: DataFrame, albums: DataFrame, feat
     """The window left-joined once to its three dimensions, with a ``_found`` flag per dimension.
 
     Reports given this frame filter on the flags instead of joining again, so
-    a job computing many reports joins each dimension once (dimension keys
-    are unique, so the left joins never multiply plays).
+    a job computing many reports joins each dimension once. Dimension keys must be
+    unique (see :func:`one_per_key`), so that the left joins never multiply plays.
     """
     a = artists.select("artist_id", "artist_name", F.lit(True).alias("_artist_found"))
     al = albums.select("album_id", "album_name", "release_date", F.col("url").alias("album_url"),
@@ -73,6 +73,12 @@ def enrich_window(window: DataFrame, artists: DataFrame, albums: DataFrame, feat
     return window.join(a, "artist_id", "left").join(al, "album_id", "left").join(f, "song_id", "left")
 
 
+def one_per_key(dimension: DataFrame) -> DataFrame:
+    """One row per value of the first column, its key: plain files do not keep keys from repeating."""
+    key, *rest = dimension.columns
+    return keep_first(dimension, [key], rest)
+
+
 def _found(window: DataFrame, flag: str) -> DataFrame | None:
     return window.where(F.col(flag)) if flag in window.columns else None
 
@@ -81,6 +87,11 @@ def _select(df: DataFrame, by: Sequence[str], *cols: str) -> DataFrame:
     return df.select(*by, "rank", *cols)
 
 
+def _times(window: DataFrame) -> Column:
+    """Number of plays: rows, or their sum where ``window`` holds totals of several plays."""
+    return (F.sum("plays") if "plays" in window.columns else F.count(F.lit(1))).cast("int")
+
+
 def hours_listened(window: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Hours played, rounded half up to 2 places: one row overall (NULL when empty) or per group."""
     total = hours(F.sum("duration_ms")).alias("total_time_listened_hrs")
@@ -108,7 +119,7 @@ def top_songs_by_plays(window: DataFrame, artists: DataFrame, k: int | None = 5,
                        by: Sequence[str] = ()) -> DataFrame:
     """(song name, artist name) pairs by number of plays."""
     g = (_with_artist(window, artists).groupBy(*by, "song_name", "artist_name")
-         .agg(F.count(F.lit(1)).cast("int").alias("times_played")))
+         .agg(_times(window).alias("times_played")))
     order = [F.desc("times_played"), F.asc_nulls_last("song_name"), F.asc_nulls_last("artist_name")]
     return _select(top_k(g, order, k, by), by, "song_name", "artist_name", "times_played")
 
@@ -116,7 +127,7 @@ def top_songs_by_plays(window: DataFrame, artists: DataFrame, k: int | None = 5,
 def top_artists(window: DataFrame, artists: DataFrame, k: int | None = 5, by: Sequence[str] = ()) -> DataFrame:
     """Artist names by number of plays."""
     g = (_with_artist(window, artists).groupBy(*by, "artist_name")
-         .agg(F.count(F.lit(1)).cast("int").alias("number_plays")))
+         .agg(_times(window).alias("number_plays")))
     order = [F.desc("number_plays"), F.asc_nulls_last("artist_name")]
     return _select(top_k(g, order, k, by), by, "artist_name", "number_plays")
 
@@ -131,7 +142,7 @@ def _with_album(window: DataFrame, albums: DataFrame, *cols: str) -> DataFrame:
 def top_albums(window: DataFrame, albums: DataFrame, k: int | None = 10, by: Sequence[str] = ()) -> DataFrame:
     """Album names by number of plays (albums sharing a name merge)."""
     g = (_with_album(window, albums, "album_name").groupBy(*by, "album_name")
-         .agg(F.count(F.lit(1)).cast("int").alias("number_plays")))
+         .agg(_times(window).alias("number_plays")))
     order = [F.desc("number_plays"), F.asc_nulls_last("album_name")]
     return _select(top_k(g, order, k, by), by, "album_name", "number_plays")
 
@@ -145,7 +156,7 @@ def top_albums_with_art(window: DataFrame, albums: DataFrame, k: int | None = 3,
                             F.col("image_url").alias("album_cover"))
         j = window.drop("url").join(art, "album_id", "inner")
     g = (j.groupBy(*by, "album_name", "album_url", "album_cover")
-         .agg(F.count(F.lit(1)).cast("int").alias("number_plays")))
+         .agg(_times(window).alias("number_plays")))
     order = [F.desc("number_plays"), F.asc_nulls_last("album_name"), F.asc_nulls_last("album_url"),
              F.asc_nulls_last("album_cover")]
     return _select(top_k(g, order, k, by), by, "album_name", "album_url", "album_cover", "number_plays")
@@ -165,7 +176,7 @@ def top_decades(window: DataFrame, albums: DataFrame, by: Sequence[str] = ()) ->
     """Plays per release decade, most played first, every decade present."""
     j = _with_album(window, albums, "release_date")
     g = (j.groupBy(*by, decade_label(release_year("release_date")).alias("decade"))
-         .agg(F.count(F.lit(1)).cast("int").alias("total_plays")))
+         .agg(_times(window).alias("total_plays")))
     order = [F.desc("total_plays"), F.asc("decade")]
     return _select(top_k(g, order, None, by), by, "decade", "total_plays")
 

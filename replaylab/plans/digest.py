@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from replaylab.operators import digest as D
 from replaylab.operators import history as H
 from replaylab.operators import reports as R
+from replaylab.operators.daily_totals import week_of_totals
 from replaylab.plans.ingest import load, snapshot_warehouse
 from replaylab.plans.weekly import REPORT_DATE
 from replaylab.session import materialize, scratch_path
@@ -28,8 +29,17 @@ def digest_of(tables: dict[str, DataFrame], as_of=REPORT_DATE) -> DataFrame:
     the de-duplication shuffle (each pushes its own join filters beneath it)
     and its own dimension joins.
     """
-    artists, albums, features = (tables[n] for n in ("artists", "albums", "audio_features"))
-    week = R.enrich_window(R.plays_in_window(tables["plays"], as_of), artists, albums, features)
+    return _digest_of_week(R.plays_in_window(tables["plays"], as_of), tables, as_of)
+
+
+def digest_of_totals(totals: DataFrame, tables: dict[str, DataFrame], as_of=REPORT_DATE) -> DataFrame:
+    """The same digest, added up from daily totals without reading single plays."""
+    return _digest_of_week(week_of_totals(totals, as_of), tables, as_of)
+
+
+def _digest_of_week(week: DataFrame, tables: dict[str, DataFrame], as_of) -> DataFrame:
+    artists, albums, features = (R.one_per_key(tables[n]) for n in ("artists", "albums", "audio_features"))
+    week = R.enrich_window(week, artists, albums, features)
     return D.weekly_digest(materialize(week, "week"), artists, albums, features, as_of)
 
 

@@ -93,6 +93,9 @@ class TableFolder:
     def polls(self) -> DataFrame:
         return read_polls(self.spark, self.path("polls"))
 
+    def later_polls(self) -> DataFrame:
+        return read_polls(self.spark, self.path("later_polls"))
+
     def audio_responses(self) -> DataFrame:
         return read_audio_responses(self.spark, self.path("audio_responses"))
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("polls", "audio_responses", "plays", "albums", "artists", "audio_features",
+TABLES = ("polls", "later_polls", "audio_responses", "plays", "albums", "artists", "audio_features",
           "track_catalog", "artist_genres", "song_links")
 
 

@@ -62,3 +62,26 @@ def import_catalog(spark: SparkSession, catalog_csv: str, genres_csv: str, out_d
     read_artist_genres(spark, genres_csv, fmt="csv").write.parquet(f"{out_dir}/artist_genres.parquet")
     read_track_catalog(spark, catalog_csv, fmt="csv").write.parquet(f"{out_dir}/track_catalog.parquet")
     return TableFolder(spark, out_dir).track_catalog()
+
+
+LISTENER_TABLES = ("plays", "polls", "later_polls")
+
+
+def forget_listeners(spark: SparkSession, tables_dir: str, listener_ids: DataFrame | list[int], out_dir: str | None = None) -> DataFrame:
+    """Write the tables that say anything about listeners anew, without the given ones; returns the rows removed.
+
+    ``listener_ids`` is a list, or a DataFrame whose first column holds them; NULL is
+    ignored. The tables go to a new folder, ``out_dir``; those in ``tables_dir`` stay
+    until whoever keeps them replaces them. All other rows are copied as they are.
+    """
+    ids = listener_ids if isinstance(listener_ids, DataFrame) else spark.createDataFrame([(i,) for i in listener_ids], "listener_id bigint")
+    ids = materialize(ids.toDF("listener_id").where("listener_id IS NOT NULL").distinct(), "listeners-to-forget")
+    out_dir, folder = out_dir or scratch_path(spark, "without-listeners"), TableFolder(spark, tables_dir)
+    removed = []
+    for name in LISTENER_TABLES:
+        rows = spark.read.parquet(folder.path(name))
+        rows.join(ids, "listener_id", "left_anti").select(rows.columns).write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet")
+        gone = rows.select("listener_id").join(ids, "listener_id", "left_semi").groupBy("listener_id").count()
+        removed.append(ids.join(gone, "listener_id", "left").select(
+            "listener_id", F.lit(name).alias("table_name"), F.coalesce("count", F.lit(0).cast("bigint")).alias("rows_removed")))
+    return removed[0].union(removed[1]).union(removed[2])

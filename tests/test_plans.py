@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import functions as F
+
 from replaylab.plans import weekly as W
 
 
@@ -40,3 +44,23 @@ def test_new_plays_reads_only_the_batch_dates(spark, data_root, scratch):
     df = L.plays_to_load(land(t.polls())[0], stored)
     df.write.format("noop").mode("overwrite").save()
     assert "dynamicpruningexpression(play_date" in _plan(df)
+
+
+def test_bucketed_plays_fold_without_a_shuffle(spark, data_root, scratch):
+    from replaylab.operators import reports as R
+    from replaylab.operators.warehouse_quality import play_features
+    from replaylab.sources.tables import TableFolder
+    from replaylab.sources.warehouse import save_bucketed_plays
+    from tests.oracle import spark_rows
+    t = TableFolder(spark, f"{data_root}/odd")
+    table = f"plays_{os.path.basename(scratch)}"
+    plays = save_bucketed_plays(t.plays(), table, f"{scratch}/plays", 8)
+    try:
+        assert "Exchange" not in _plan(plays.distinct()) and "Exchange" in _plan(t.plays().distinct())
+        assert plays.distinct().count() == t.plays().distinct().count() < t.plays().count()
+        # Nothing is shuffled before the joins to measures and albums.
+        for job in (lambda p: play_features(p, F.broadcast(t.audio_features())), lambda p: R.track_decades(p.distinct(), F.broadcast(t.albums()))):
+            assert "hashpartitioning" not in _plan(job(plays)) and "hashpartitioning" in _plan(job(t.plays()))
+            assert spark_rows(job(plays)) == spark_rows(job(t.plays()))
+    finally:
+        spark.sql(f"DROP TABLE {table}")

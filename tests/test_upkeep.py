@@ -55,3 +55,17 @@ def test_refresh_counts_new_plays_once(spark, data_root, scratch):
 def test_every_report_function_answers(spark, data_root):
     found = {r.report for r in sql_functions.report_sql_functions(spark, f"{data_root}/sf0.001").select("report").distinct().collect()}
     assert found == set(sql_functions.register(spark, f"{data_root}/sf0.001"))
+
+
+def test_forgotten_listeners_leave_no_rows(spark, data_root, scratch):
+    tables = f"{data_root}/odd"
+    before = {n: spark.read.parquet(f"{tables}/{n}.parquet") for n in upkeep.LISTENER_TABLES}
+    known = [r[0] for r in before["plays"].select("listener_id").distinct().orderBy("listener_id").limit(3).collect()]
+    report = upkeep.forget_listeners(spark, tables, [*known, known[0], None, -5], f"{scratch}/new").collect()
+    assert len(report) == 3 * 4 and {r.rows_removed for r in report if r.listener_id == -5} == {0}
+    for name, rows in before.items():
+        left, stay = spark.read.parquet(f"{scratch}/new/{name}.parquet"), rows.where(~rows.listener_id.isin(known))
+        assert left.exceptAll(stay).count() == stay.exceptAll(left).count() == 0
+        assert sum(r.rows_removed for r in report if r.table_name == name) == rows.count() - stay.count()
+    assert {r.rows_removed for r in upkeep.forget_listeners(spark, f"{scratch}/new", known).collect()} == {0}
+    assert upkeep.forget_listeners(spark, tables, []).count() == 0

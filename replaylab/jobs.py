@@ -73,6 +73,7 @@ JOBS = {
     "catalog_with_genres": catalog.catalog_with_genres,
     "popularity_summary": catalog.popularity_summary,
     "popularity_quartiles_approx": catalog.popularity_quartiles_approx,
+    "popularity_by_release_year": catalog.popularity_by_release_year,
     "lookup_catalog_track": catalog.lookup_catalog_track,
     "genre_tfidf": catalog.genre_tfidf,
     "release_year_one_hot": catalog.release_year_one_hot,

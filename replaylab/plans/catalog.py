@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from replaylab.functions.columns import release_year_text
 from replaylab.operators import catalog as C
 from replaylab.operators import features as X
-from replaylab.session import checkpoint_root, materialize
+from replaylab.operators import quantiles as Q
+from replaylab.operators.quantiles import QuantileStore
+from replaylab.session import checkpoint_root, materialize, scratch_path
 from replaylab.sources.tables import TableFolder
 
 
@@ -60,6 +62,18 @@ def popularity_quartiles_approx(spark: SparkSession, tables_dir: str, col: str =
     return C.approx_quartiles(_tables(spark, tables_dir).track_catalog(), col)
 
 
+def popularity_by_release_year(spark: SparkSession, tables_dir: str, store: QuantileStore | None = None) -> DataFrame:
+    """Tracks and approximate quartiles of popularity per release year, and over all years (year NULL).
+
+    Each year is kept as a sketch in ``store``, from which the totals are merged.
+    """
+    store = store or QuantileStore(spark, scratch_path(spark, "popularity-sketches"))
+    catalog = _tables(spark, tables_dir).track_catalog()
+    store.add(catalog, "popularity", F.coalesce(release_year_text("release_date"), F.lit("unknown")))
+    years = Q.with_quartiles(store.parts()).withColumnRenamed("part", "year")
+    return Q.with_quartiles(Q.merged(store.parts())).where("n > 0").select(F.lit(None).cast("string").alias("year"), "n", *Q.QUARTILES).union(years)
+
+
 def lookup_catalog_track(spark: SparkSession, tables_dir: str, col: str = "name", value=None) -> DataFrame:
     """Rows whose ``col`` equals ``value``; by default the catalogue's first title in code-point order."""
     catalog = _tables(spark, tables_dir).track_catalog()

@@ -43,20 +43,37 @@ FOLLOWS = ((0.5, 0.44, 0.03, 0.03), (0.08, 0.8, 0.04, 0.08), (0.1, 0.1, 0.7, 0.1
 
 
 def match_spans(text: Column, pattern: str, kind: int) -> Column:
-    """Array of (start, kind, end, value): the matches from left to right, counted in characters, end exclusive."""
+    """Array of (start, kind, end, value): the matches from left to right, counted in characters, end exclusive.
+
+    Positions are summed up in chunks of matches, first over whole chunks and then
+    within each, because every step copies the list that it adds to.
+    """
     parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                       lambda gap, value: F.struct(F.char_length(gap).alias("gap"), value.alias("value")))
+                       lambda gap, value: F.struct(F.char_length(gap).alias("gap"), F.coalesce(F.char_length(value), F.lit(0)).alias("size"), value.alias("value")))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
-        end = start + F.char_length(part["value"])
+        end = start + part["size"]
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
-        return F.when(part["value"].isNull(), state).otherwise(
-            F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans")))
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    def chunk_spans(chunk: Column) -> Column:
+        return F.aggregate(chunk["parts"], F.struct(chunk["at"].alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+
+    def add_chunk(state: Column, parts: Column) -> Column:
+        end = F.aggregate(parts, state["at"], lambda at, part: at + part["gap"] + part["size"])
+        return F.struct(end.alias("at"), F.concat(state["chunks"], F.array(F.struct(state["at"].alias("at"), parts.alias("parts")))).alias("chunks"))
+
+    def spans(parts: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        cut = F.transform(F.sequence(F.lit(1), F.size(parts), size), lambda first: F.slice(parts, first, size))
+        no_chunks = F.filter(F.array(F.struct(F.lit(0).alias("at"), parts.alias("parts"))), lambda _: F.lit(False))
+        chunks = F.aggregate(cut, F.struct(F.lit(0).alias("at"), no_chunks.alias("chunks")), add_chunk, lambda state: state["chunks"])
+        return F.filter(F.flatten(F.transform(chunks, chunk_spans)), lambda span: span["value"].isNotNull())
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    # An array of one binds the parts, which would otherwise be found anew for every chunk.
+    return F.when(text.rlike(pattern), F.transform(F.array(parts), spans)[0]).otherwise(none)
 
 
 def known_secrets(text: Column) -> Column:

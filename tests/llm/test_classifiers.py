@@ -179,3 +179,12 @@ def test_hosts_without_much_evidence_follow_their_suffix(spark):
 def test_crc_split_is_the_usual_one(spark):
     row = spark.range(1).select(F.crc32(F.lit("12")).alias("c")).first()
     assert row.c == zlib.crc32(b"12")
+
+
+def test_spans_of_a_text_with_very_many_tokens(spark):
+    # Tokens made up for the test.
+    text = "é".join(f"{i:024x}" + " " * (i % 3) for i in range(100_000)) + " end"
+    rows = [(t,) for t in (text, "", None, "none here", "a" * 20, " é " + "b" * 30)]
+    table = spark.createDataFrame(rows, "text string")
+    for (text,), row in zip(rows, table.select(secret_scan.match_spans(F.col("text"), secret_scan.TOKEN, 3).alias("spans")).collect()):
+        assert [(s.start, s.end, s.value) for s in row.spans] == [(m.start(), m.end(), m[0]) for m in re.finditer(secret_scan.TOKEN, text or "")]

@@ -61,17 +61,29 @@ def read_artist_genres(spark: SparkSession, path: str, fmt: str = "parquet") ->
     return read_declared(spark, path, schemas.ARTIST_GENRES)
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a field of the CSV files runs over several lines.
+
+    Its first line then has an odd number of quotes, doubled ones included. Such files
+    can only be parsed from their beginning, each by one task.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return spark.read.text(path).where(quotes % 2 == 1).limit(1).count() > 0
+
+
 def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a catalogue CSV export by its header row.
 
     Quoted fields use doubled quotes for a literal quote (``escape='"'``), as
     spreadsheet exports write them; Spark's default backslash escape would
     split names such as ``"O""Neil"``. With a schema, empty fields are NULL. Without a schema the column types are
-    inferred, which costs an extra pass over the file.
+    inferred, which costs an extra pass over the file. A file whose fields hold no line
+    breaks is read by several tasks.
     """
     reader = (spark.read.option("header", True).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("multiLine", True).option("mode", "PERMISSIVE"))
+              .option("multiLine", has_quoted_line_breaks(spark, path)).option("mode", "PERMISSIVE"))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     # Columns are matched by header name, never by position: read the text,

@@ -54,3 +54,19 @@ def test_titles_with_line_breaks_survive_a_csv_export(spark, sf_small, scratch):
     odd.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/csv")
     back = read_track_catalog(spark, f"{scratch}/csv", fmt="csv")
     assert [r.name for r in back.collect()] == [' two\nlines, "quoted" '] * 3
+
+
+def test_exports_without_line_breaks_are_read_in_parallel(spark, sf_mid, scratch):
+    catalog = read_track_catalog(spark, f"{sf_mid}/track_catalog.parquet").where("name NOT LIKE '%\n%' OR name IS NULL")
+    (catalog.coalesce(1).write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/csv"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        back = read_track_catalog(spark, f"{scratch}/csv", fmt="csv")
+        assert back.rdd.getNumPartitions() > 1
+        text = [f.name for f in catalog.schema if f.dataType.typeName() == "string"]
+        given = catalog.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in text})
+        assert back.exceptAll(given).count() == given.exceptAll(back).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

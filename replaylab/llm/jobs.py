@@ -59,8 +59,8 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in each document: how many of each known form, a digest of those spans, and all spans."""
     found = secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(secret_scan.KINDS[:3])]
+    kinds = F.transform("known", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(secret_scan.KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(secret_scan.spans_text(F.col("known")), 256).alias("base_sha256"),
                         secret_scan.spans_text(F.col("secrets")).alias("spans"))
 

@@ -87,8 +87,9 @@ def landed_items(polls: DataFrame, tz: str = PLAY_TIME_ZONE) -> DataFrame:
     if MALFORMED_LINE in polls.columns:
         malformed = F.col(MALFORMED_LINE)
         items = F.when(malformed.isNull(), items)
-    opened = polls.select("listener_id", "poll_id", malformed.alias(MALFORMED_LINE), F.transform("items", lambda i: i["track"]["id"]).alias("songs"),
-                          F.posexplode_outer(items).alias("pos", "item"))
+    # A poll's songs are listed before it is opened, not again for each of its items.
+    listed = polls.select("listener_id", "poll_id", malformed.alias(MALFORMED_LINE), F.col("items.track.id").alias("songs"), items.alias("items"))
+    opened = listed.select("listener_id", "poll_id", MALFORMED_LINE, "songs", F.posexplode_outer("items").alias("pos", "item"))
     artist, album = F.get(track["artists"], 0), track["album"]
     return (opened.where(F.col("item").isNotNull() | F.col(MALFORMED_LINE).isNotNull())
             .withColumn("date_time_played", localize_played_at(F.col("item.played_at"), tz))
@@ -98,7 +99,7 @@ def landed_items(polls: DataFrame, tz: str = PLAY_TIME_ZONE) -> DataFrame:
                 F.to_date("date_time_played").alias("play_date"),
                 track["id"].alias("song_id"), track["name"].alias("song_name"), track["duration_ms"].alias("duration_ms"),
                 track["external_urls"]["site"].alias("song_url"),
-                (F.size(F.filter("songs", lambda s: s == track["id"])) == 1).alias("once"),
+                (F.size(F.array_remove("songs", track["id"])) == F.size("songs") - 1).alias("once"),
                 album["id"].alias("album_id"), album["name"].alias("album_name"), album["release_date"].alias("release_date"),
                 album["external_urls"]["site"].alias("album_url"), F.get(album["images"], 1)["url"].alias("image_url"),
                 F.get(album["artists"], 0)["id"].alias("album_artist_id"),

@@ -5,13 +5,16 @@ least one segment stands unchanged in the other, shifted by no more than the
 edits allow. Every distinct line is therefore indexed by its length and its three
 segments, and looked up by those of its own substrings that could match a segment
 of a line as long or slightly shorter. Of lines that share a segment, only those
-whose letter counts are even or odd alike become candidates, as an edit changes at
-most two counts. Candidates are verified with a bit-parallel edit distance that
+with nearly equal letter counts become candidates, as an edit changes at most two
+counts by one. Candidates are verified with a bit-parallel edit distance that
 only follows the diagonals within reach.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +26,12 @@ MAX_EDITS = 2
 # An edit or two can turn one short line into another, so those match only exactly.
 MIN_CHARS = 20
 # Frequent letters, counted to rule out pairs early; lines without them are compared all the same.
-COUNTED = "etaoinshrdlucmfg"
+COUNTED = "etaoinshrdlu"
 # Candidate lines are sent to the scan that fetches their texts up to this number;
 # beyond it the texts are shuffled to them.
 MAX_BROADCAST_LINES = 4_000_000
+# Candidate pairs verified by one task, which takes some seconds.
+PAIRS_PER_TASK = 2_000
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
@@ -57,10 +62,17 @@ def _segment_key(max_edits: int, short: int, i: int, shift: int) -> Column:
     return F.when(fits, F.xxhash64(length, F.lit(i), F.substring(F.col("line"), start, size)))
 
 
-def odd_counts(line: Column) -> Column:
-    """One bit for each counted character: 1 if it occurs an odd number of times."""
-    odd = [F.shiftleft((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit("")))) % 2, i) for i, c in enumerate(COUNTED)]
-    return sum(odd[1:], odd[0])
+def letter_counts(line: Column) -> Column:
+    """How often each counted letter occurs, in five bits a letter: one more or one less always changes one bit.
+
+    The bits go round a ring of ten states, so the number of bits that differ
+    between two lines never exceeds the difference of their counts.
+    """
+    def ring(letter: str) -> Column:
+        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        return F.call_function("shiftright", F.lit(0b1111100000), count % 10).bitwiseAND(F.lit(0b11111)).cast("long")
+    rings = [F.shiftleft(ring(letter), 5 * i) for i, letter in enumerate(COUNTED)]
+    return reduce(Column.bitwiseOR, rings)
 
 
 def edits_within(a: Column, b: Column, max_edits: int) -> Column:
@@ -103,16 +115,16 @@ def linked_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: in
     lines = lines_of(documents)
     long_lines = lines.withColumn("chars", F.char_length("line")).where(F.col("chars") >= max(min_chars, max_edits + 1))
     # One row per distinct line, so that a line found in every document is looked up once.
-    distinct = (long_lines.select("line_id", keys.alias("keys"), odd_counts(F.col("line")).alias("odd"))
-                .groupBy("line_id").agg(F.first("keys").alias("keys"), F.first("odd").alias("odd")))
-    found = distinct.select("line_id", "odd", F.posexplode("keys").alias("probe", "key")).where("key IS NOT NULL")
+    distinct = (long_lines.select("line_id", keys.alias("keys"), letter_counts(F.col("line")).alias("letters"))
+                .groupBy("line_id").agg(F.first("keys").alias("keys"), F.first("letters").alias("letters")))
+    found = distinct.select("line_id", "letters", F.posexplode("keys").alias("probe", "key")).where("key IS NOT NULL")
     own = [n for n, (short, _, shift) in enumerate(probes) if short == shift == 0]
-    index = found.where(F.col("probe").isin(own)).select("key", F.col("line_id").alias("b"), F.col("odd").alias("b_odd"))
+    index = found.where(F.col("probe").isin(own)).select("key", F.col("line_id").alias("b"), F.col("letters").alias("b_letters"))
     # Lines of equal length look each other up; one direction suffices.
     same_length = sum(short == 0 for short, _, _ in probes)
     once = (F.col("probe") >= same_length) | (F.col("a") < F.col("b"))
-    alike = F.bit_count(F.col("a_odd").bitwiseXOR(F.col("b_odd"))) <= 2 * max_edits
-    pairs = (found.select("key", "probe", F.col("line_id").alias("a"), F.col("odd").alias("a_odd")).join(index, "key")
+    alike = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2 * max_edits
+    pairs = (found.select("key", "probe", F.col("line_id").alias("a"), F.col("letters").alias("a_letters")).join(index, "key")
              .where(alike & once & F.expr("a <> b"))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     pairs = materialize(pairs, "line-pairs")
@@ -120,7 +132,9 @@ def linked_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: in
     if wanted.count() <= MAX_BROADCAST_LINES:
         wanted = F.broadcast(wanted)
     texts = materialize(lines.select("line_id", "line").join(wanted, "line_id").groupBy("line_id").agg(F.first("line").alias("line")), "candidate-texts")
-    both = (pairs.join(texts.select(F.col("line_id").alias("a"), F.split("line", "").alias("x")), "a")
+    # Pairs are small but take long to verify, so they are dealt by number, not by size.
+    dealt = pairs.repartition(max(1, math.ceil(pairs.count() / PAIRS_PER_TASK)))
+    both = (dealt.join(texts.select(F.col("line_id").alias("a"), F.split("line", "").alias("x")), "a")
             .join(texts.select(F.col("line_id").alias("b"), F.split("line", "").alias("y")), "b"))
     shorter_first = F.size("x") <= F.size("y")
     ordered = both.select("a", "b", F.when(shorter_first, F.col("x")).otherwise(F.col("y")).alias("s"), F.when(shorter_first, F.col("y")).otherwise(F.col("x")).alias("t"))

@@ -68,3 +68,32 @@ def test_lines_of_odd_rows(odd_documents, no_documents):
     assert line_dedup.line_classes(odd_documents).where("doc_id IN (4, 5, 6)").count() == 0
     assert line_dedup.drop_repeated_lines(odd_documents).count() == odd_documents.count()
     assert line_dedup.line_classes(no_documents).count() == 0
+
+
+def test_letter_counts_never_differ_by_more_than_the_edits_allow(spark):
+    rng = random.Random(6)
+    rows = []
+    for _ in range(400):
+        a = "".join(rng.choice("etaoinsr xyé") for _ in range(rng.randrange(20, 300)))
+        edits = rng.randrange(0, 4)
+        b = a
+        for _ in range(edits):
+            i = rng.randrange(len(b))
+            b = rng.choice([b[:i] + rng.choice("etaoinsr") + b[i:], b[:i] + b[i + 1:], b[:i] + rng.choice("etaoinsr") + b[i + 1:]])
+        rows.append((a, b, edits))
+    table = spark.createDataFrame(rows, "a string, b string, edits int")
+    apart = F.bit_count(line_dedup.letter_counts(F.col("a")).bitwiseXOR(line_dedup.letter_counts(F.col("b"))))
+    assert table.where(apart > 2 * F.col("edits")).count() == 0
+
+
+def test_links_of_a_dense_group_match_all_pairs(spark):
+    """Many made-up lines that differ from one another in a few characters only, at their ends too."""
+    rng = random.Random(7)
+    base = "the same opening and the same ending in every line of the group"
+    lines = sorted({varied(rng, base, rng.randrange(0, 4)).strip() for _ in range(150)} | {base + "xy", "xy" + base, base[2:], base[:-2]})
+    table = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
+    ids = {r.line: r.line_id for r in line_dedup.lines_of(table).collect()}
+    pairs = spark.createDataFrame([(a, b) for a in ids for b in ids if a < b], "a string, b string")
+    expected = {tuple(sorted((ids[r.a], ids[r.b]))) for r in pairs.where(F.levenshtein("a", "b") <= 2).collect()}
+    found = [tuple(r) for r in line_dedup.linked_lines(table).collect()]
+    assert set(found) == expected and len(found) == len(expected) > 500

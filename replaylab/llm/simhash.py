@@ -84,7 +84,8 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Da
     zero, one = _open_keys(fingerprints, 0).alias("x"), _open_keys(fingerprints, 1).alias("y")
     same_half_once = (F.col("x.bit") < HALF) | (F.col("x.fingerprint") < F.col("y.fingerprint"))
     near = F.bit_count(F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))) <= max_bits
-    return (zero.join(one, (F.col("x.key") == F.col("y.key")) & same_half_once & near)
+    # Both sides hold dozens of keys for each fingerprint, which size estimates leave out: never broadcast them.
+    return (zero.join(one.hint("merge"), (F.col("x.key") == F.col("y.key")) & same_half_once & near)
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
 
 
@@ -103,7 +104,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     components = connected_components(links)
     named = (distinct.join(components, "node", "left")
              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return (marked.join(named, "fingerprint")
+    # Compressed files of repeated fingerprints look small however many rows they hold, so neither side is broadcast.
+    return (marked.join(named.hint("merge"), "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 

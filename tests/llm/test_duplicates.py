@@ -111,3 +111,15 @@ def test_exact_groups_match_plain_grouping(spark, sf_mid, odd_documents, no_docu
         assert found.where("kept").count() == groups
         assert found.where(F.col("kept") & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))).count() == 0
     assert exact_dedup.exact_duplicates(no_documents).count() == 0
+
+
+def joins_in(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keys_of_fingerprints_are_never_broadcast(spark):
+    # Few fingerprints make dozens of keys each, so a small table is no sign of a small join side.
+    few = spark.sql(f"SELECT * FROM VALUES (1L, 1L), (3L, 2L), ({1 << 40}L, 3L) AS t(fingerprint, node)")
+    links = simhash.linked_fingerprints(few)
+    assert "SortMergeJoin" in joins_in(links) and "BroadcastHashJoin" not in joins_in(links)
+    assert {frozenset(r) for r in links.collect()} == {frozenset(p) for p in ((1, 2), (1, 3), (2, 3))}

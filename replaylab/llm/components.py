@@ -12,7 +12,7 @@ def _point_to_least(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the least id among the node and its neighbours."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return (both.where("b > a").join(least, "a")
+    return (both.where("b > a").join(least.hint("merge"), "a")
             .select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b"))
 
 
@@ -20,7 +20,7 @@ def _gather_smaller(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the least of them."""
     down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = down.groupBy("a").agg(F.min("b").alias("m"))
-    joined = down.join(least, "a")
+    joined = down.join(least.hint("merge"), "a")
     return (joined.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
             .union(least.select("a", F.col("m").alias("b"))).distinct())
 
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The two steps above alternate until each node points straight at the least
     id of its component; every round at least halves the longest path. Rounds are
-    written to the shared checkpoint folder, so they survive lost executors. Pairs
+    written to the shared checkpoint folder, so they survive lost executors. They
+    are merged, never broadcast, as links pack into files far smaller than their rows. Pairs
     with a NULL end and pairs of equal ends are ignored; without pairs the result
     is empty.
     """

@@ -10,7 +10,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from replaylab.llm import exact_dedup, simhash
+from replaylab.llm import components, exact_dedup, simhash
 
 
 def plain_fingerprint(text):
@@ -123,3 +123,10 @@ def test_keys_of_fingerprints_are_never_broadcast(spark):
     links = simhash.linked_fingerprints(few)
     assert "SortMergeJoin" in joins_in(links) and "BroadcastHashJoin" not in joins_in(links)
     assert {frozenset(r) for r in links.collect()} == {frozenset(p) for p in ((1, 2), (1, 3), (2, 3))}
+
+
+def test_links_are_never_broadcast(spark):
+    edges = spark.sql("SELECT * FROM VALUES (1L, 2L), (2L, 3L), (7L, 9L) AS t(a, b)")
+    for step in (components._point_to_least, components._gather_smaller):
+        assert "BroadcastHashJoin" not in joins_in(step(edges))
+    assert sorted(tuple(r) for r in components.connected_components(edges).collect()) == [(1, 1), (2, 1), (3, 1), (7, 7), (9, 7)]

@@ -102,7 +102,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     links = linked_fingerprints(distinct, max_bits)
     components = connected_components(links)
-    named = (distinct.join(components, "node", "left")
+    named = (distinct.join(components.hint("merge"), "node", "left")
              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
     # Compressed files of repeated fingerprints look small however many rows they hold, so neither side is broadcast.
     return (marked.join(named.hint("merge"), "fingerprint")

@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -125,7 +126,9 @@ def test_keys_of_fingerprints_are_never_broadcast(spark):
     assert {frozenset(r) for r in links.collect()} == {frozenset(p) for p in ((1, 2), (1, 3), (2, 3))}
 
 
-def test_links_are_never_broadcast(spark):
+@pytest.mark.parametrize("most", [0, 100])
+def test_links_are_never_broadcast(spark, monkeypatch, most):
+    monkeypatch.setattr(components, "MAX_BROADCAST_LINKS", most)
     edges = spark.sql("SELECT * FROM VALUES (1L, 2L), (2L, 3L), (7L, 9L) AS t(a, b)")
     for step in (components._point_to_least, components._gather_smaller):
         assert "BroadcastHashJoin" not in joins_in(step(edges))

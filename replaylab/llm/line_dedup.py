@@ -4,18 +4,17 @@ If two lines differ in at most two edits and one is cut into three segments, at
 least one segment stands unchanged in the other, shifted by no more than the
 edits allow. Every distinct line is therefore indexed by its length and its three
 segments, and looked up by those of its own substrings that could match a segment
-of a line as long or slightly shorter. Of lines that share a segment, only those
-with nearly equal letter counts become candidates, as an edit changes at most two
-counts by one. Candidates are verified with a bit-parallel edit distance that
-only follows the diagonals within reach.
+of a line as long or slightly shorter. Only lines that share a segment are compared:
+first their letter counts, as an edit changes at most two counts by one, and if
+those are nearly equal, their texts by edit distance. Both happen while lines are
+joined, so that many lines with a common segment leave no rows but their links.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylab.llm.components import connected_components
@@ -25,13 +24,12 @@ from replaylab.session import materialize
 MAX_EDITS = 2
 # An edit or two can turn one short line into another, so those match only exactly.
 MIN_CHARS = 20
-# Frequent letters, counted to rule out pairs early; lines without them are compared all the same.
+# Frequent and rarer letters, counted to rule out pairs early; lines without them are compared all the same.
 COUNTED = "etaoinshrdlu"
-# Candidate lines are sent to the scan that fetches their texts up to this number;
+RARER = "cmwfgypbvkxj"
+# Lines that share a segment are sent to the scan that fetches their texts up to this number;
 # beyond it the texts are shuffled to them.
 MAX_BROADCAST_LINES = 4_000_000
-# Candidate pairs verified by one task, which takes some seconds.
-PAIRS_PER_TASK = 2_000
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
@@ -52,6 +50,11 @@ def _probes(max_edits: int) -> list[tuple[int, int, int]]:
     return found
 
 
+def _own(probes: list[tuple[int, int, int]]) -> list[int]:
+    """Numbers of the probes that are a line's own segments, where others find it."""
+    return [n for n, (short, _, shift) in enumerate(probes) if short == shift == 0]
+
+
 def _segment_key(max_edits: int, short: int, i: int, shift: int) -> Column:
     parts = max_edits + 1
     length = F.col("chars") - short
@@ -62,7 +65,7 @@ def _segment_key(max_edits: int, short: int, i: int, shift: int) -> Column:
     return F.when(fits, F.xxhash64(length, F.lit(i), F.substring(F.col("line"), start, size)))
 
 
-def letter_counts(line: Column) -> Column:
+def letter_counts(line: Column, letters: str = COUNTED) -> Column:
     """How often each counted letter occurs, in five bits a letter: one more or one less always changes one bit.
 
     The bits go round a ring of ten states, so the number of bits that differ
@@ -71,74 +74,49 @@ def letter_counts(line: Column) -> Column:
     def ring(letter: str) -> Column:
         count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
         return F.call_function("shiftright", F.lit(0b1111100000), count % 10).bitwiseAND(F.lit(0b11111)).cast("long")
-    rings = [F.shiftleft(ring(letter), 5 * i) for i, letter in enumerate(COUNTED)]
+    rings = [F.shiftleft(ring(letter), 5 * i) for i, letter in enumerate(letters)]
     return reduce(Column.bitwiseOR, rings)
 
 
 def edits_within(a: Column, b: Column, max_edits: int) -> Column:
-    """The edit distance of two lists of characters; right up to ``max_edits``, and larger than it beyond.
-
-    ``a`` must not be longer than ``b``. One integer holds the steps between the
-    cells of a column that lie within ``max_edits`` of the main diagonal; the
-    distance is followed along the diagonal that ends in the last cell.
-    """
-    k, full = max_edits, (1 << (2 * max_edits + 1)) - 1
-    lag = F.size(b) - F.size(a)
-
-    def matches(letter: Column, j: Column) -> Column:
-        bits = [F.when(F.get(a, j - k + t) == letter, 1 << t).otherwise(0) for t in range(2 * k + 1)]
-        return sum(bits[1:], bits[0])
-
-    def flip(bits: Column) -> Column:
-        return bits.bitwiseXOR(F.lit(full))
-
-    def column(state: Column, same: Column) -> Column:
-        up, down = state["up"], state["down"]
-        level = ((same.bitwiseAND(up) + up).bitwiseXOR(up)).bitwiseOR(same).bitwiseOR(down).bitwiseAND(F.lit(full))
+    """The edit distance of two texts, each whole or as a list of characters; right up to ``max_edits``, and larger than it beyond."""
+    distance = F.levenshtein(F.concat_ws("", a), F.concat_ws("", b), max_edits)
+    return F.when(distance >= 0, distance).otherwise(max_edits + 1)
 
-        def advance(level: Column) -> Column:
-            right, left = down.bitwiseOR(flip(level.bitwiseOR(up))), level.bitwiseAND(up)
-            below = F.shiftright(level, 1)
-            on_path = F.when((state["j"] >= lag) & (F.get(F.array(*[F.shiftright(level, k - d) for d in range(k + 1)]), lag).bitwiseAND(F.lit(1)) == 0), 1).otherwise(0)
-            return F.struct((state["j"] + 1).alias("j"), left.bitwiseOR(flip(below.bitwiseOR(right))).alias("up"),
-                            below.bitwiseAND(right).alias("down"), (state["distance"] + on_path).alias("distance"))
-        return F.transform(F.array(level), advance)[0]
 
-    start = F.struct(F.lit(0).alias("j"), F.lit(full ^ ((1 << k) - 1)).alias("up"), F.lit(0).alias("down"), lag.alias("distance"))
-    return F.when(lag <= k, F.aggregate(F.transform(b, matches), start, column, lambda state: state["distance"])).otherwise(lag)
+def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
+    """(key, probe, line_id): the lookups of distinct lines that meet a segment of another line."""
+    probes = _probes(max_edits)
+    # One row per distinct line, so that a line found in every document is looked up once.
+    keys = [_segment_key(max_edits, *p).alias(f"key{n}") for n, p in enumerate(probes)]
+    distinct = lines.select("line_id", *keys).groupBy("line_id").agg(*[F.first(f"key{n}").alias(f"key{n}") for n in range(len(probes))])
+    found = distinct.select("line_id", F.posexplode(F.array(*[f"key{n}" for n in range(len(probes))])).alias("probe", "key")).where("key IS NOT NULL")
+    same_key = Window.partitionBy("key")
+    met = (F.min("line_id").over(same_key) < F.max("line_id").over(same_key)) & F.max(F.col("probe").isin(_own(probes))).over(same_key)
+    return found.withColumn("met", met).where("met").select("key", "probe", "line_id")
 
 
 def linked_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(a, b): ids of distinct lines of at least ``min_chars`` characters that differ in 1 to ``max_edits`` edits."""
+    lines = lines_of(documents).withColumn("chars", F.char_length("line")).where(F.col("chars") >= max(min_chars, max_edits + 1))
+    shared = materialize(_shared_segments(lines, max_edits), "shared-segments")
+    wanted = materialize(shared.select("line_id").distinct(), "candidate-lines")
+    if wanted.count() <= MAX_BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    texts = materialize(lines.select("line_id", "line").join(wanted, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
+                        .select("line_id", "line", letter_counts(F.col("line")).alias("letters"), letter_counts(F.col("line"), RARER).alias("rarer")), "candidate-texts")
     probes = _probes(max_edits)
-    keys = F.array(*[_segment_key(max_edits, *p) for p in probes])
-    lines = lines_of(documents)
-    long_lines = lines.withColumn("chars", F.char_length("line")).where(F.col("chars") >= max(min_chars, max_edits + 1))
-    # One row per distinct line, so that a line found in every document is looked up once.
-    distinct = (long_lines.select("line_id", keys.alias("keys"), letter_counts(F.col("line")).alias("letters"))
-                .groupBy("line_id").agg(F.first("keys").alias("keys"), F.first("letters").alias("letters")))
-    found = distinct.select("line_id", "letters", F.posexplode("keys").alias("probe", "key")).where("key IS NOT NULL")
-    own = [n for n, (short, _, shift) in enumerate(probes) if short == shift == 0]
-    index = found.where(F.col("probe").isin(own)).select("key", F.col("line_id").alias("b"), F.col("letters").alias("b_letters"))
+    held = shared.join(texts, "line_id")
+    a = held.select("key", "probe", F.struct("line_id", "line", "letters", "rarer").alias("a"))
+    b = held.where(F.col("probe").isin(_own(probes))).select("key", F.struct("line_id", "line", "letters", "rarer").alias("b"))
     # Lines of equal length look each other up; one direction suffices.
     same_length = sum(short == 0 for short, _, _ in probes)
-    once = (F.col("probe") >= same_length) | (F.col("a") < F.col("b"))
-    alike = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2 * max_edits
-    pairs = (found.select("key", "probe", F.col("line_id").alias("a"), F.col("letters").alias("a_letters")).join(index, "key")
-             .where(alike & once & F.expr("a <> b"))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    pairs = materialize(pairs, "line-pairs")
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "candidate-lines")
-    if wanted.count() <= MAX_BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    texts = materialize(lines.select("line_id", "line").join(wanted, "line_id").groupBy("line_id").agg(F.first("line").alias("line")), "candidate-texts")
-    # Pairs are small but take long to verify, so they are dealt by number, not by size.
-    dealt = pairs.repartition(max(1, math.ceil(pairs.count() / PAIRS_PER_TASK)))
-    both = (dealt.join(texts.select(F.col("line_id").alias("a"), F.split("line", "").alias("x")), "a")
-            .join(texts.select(F.col("line_id").alias("b"), F.split("line", "").alias("y")), "b"))
-    shorter_first = F.size("x") <= F.size("y")
-    ordered = both.select("a", "b", F.when(shorter_first, F.col("x")).otherwise(F.col("y")).alias("s"), F.when(shorter_first, F.col("y")).otherwise(F.col("x")).alias("t"))
-    return ordered.where(edits_within(F.col("s"), F.col("t"), max_edits) <= max_edits).select("a", "b")
+    once = (F.col("probe") >= same_length) | (F.col("a.line_id") < F.col("b.line_id"))
+    apart = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in ("letters", "rarer"))
+    # All in the join's condition, the costly distance last, so that pairs which are not linked never become rows.
+    linked = once & F.expr("a.line_id <> b.line_id") & (apart <= 2 * max_edits) & (edits_within(F.col("a.line"), F.col("b.line"), max_edits) <= max_edits)
+    return (a.join(b, "key").where(linked)
+            .select(F.least("a.line_id", "b.line_id").alias("a"), F.greatest("a.line_id", "b.line_id").alias("b")).distinct())
 
 
 def line_classes(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:

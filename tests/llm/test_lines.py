@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 from pyspark.sql import functions as F
 
 from replaylab.llm import line_dedup
+from replaylab.session import materialize
 
 
 def varied(rng, text, edits):
@@ -97,3 +99,22 @@ def test_links_of_a_dense_group_match_all_pairs(spark):
     expected = {tuple(sorted((ids[r.a], ids[r.b]))) for r in pairs.where(F.levenshtein("a", "b") <= 2).collect()}
     found = [tuple(r) for r in line_dedup.linked_lines(table).collect()]
     assert set(found) == expected and len(found) == len(expected) > 500
+
+
+def test_near_copies_without_links_are_not_paired(spark, monkeypatch):
+    """Made-up lines equal but for one word of the same six letters: few are within two edits, though all share segments."""
+    words = ["".join(p) for p in itertools.permutations("etaoin")][::5]
+    lines = [f"one sentence that stands in every {word} document of this made-up group" for word in words]
+    table = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
+    written = {}
+
+    def counted(df, purpose):
+        kept = materialize(df, purpose)
+        written[purpose] = kept.count()
+        return kept
+    monkeypatch.setattr(line_dedup, "materialize", counted)
+    found = {tuple(r) for r in line_dedup.linked_lines(table).collect()}
+    ids = line_dedup.lines_of(table).select("line_id", "line")
+    pairs = ids.toDF("a", "x").crossJoin(ids.toDF("b", "y")).where("a < b")
+    assert found == {(r.a, r.b) for r in pairs.where(F.levenshtein("x", "y") <= 2).collect()} and found
+    assert max(written.values()) <= 12 * len(lines) < pairs.count() / 5, written

@@ -42,8 +42,9 @@ SKETCH_ROWS, ROW_CELLS = 2, 1 << 29
 # Cells that are merged and sent together.
 CHUNK_CELLS = 1 << 22
 MERGE_TASKS = 64
-# Text and sketch cells handled at once in a task.
-SLICE_BYTES = 8 << 20
+# Text and sketch cells handled at once in a task. Looking up the windows of a text takes
+# many times its size, and each task holds the merged sketch besides.
+SLICE_BYTES = 1 << 20
 HELD_CELLS = 1 << 22
 
 WHITE = np.zeros(256, bool)
@@ -135,24 +136,28 @@ def _cells(runs: np.ndarray, row: int) -> np.ndarray:
 
 def _fill_sketch(width: int):
     def pack(held: list[np.ndarray]) -> pa.RecordBatch:
-        cells = np.sort(np.concatenate(held))
+        cells = np.concatenate(held)
+        held.clear()
+        cells.sort()
         thrice = np.zeros(len(cells), bool)
         thrice[2:] = cells[2:] == cells[:-2]
         cells = cells[~thrice]
-        chunks, starts = np.unique(cells // U(CHUNK_CELLS), return_index=True)
-        parts = np.split((cells % U(CHUNK_CELLS)).astype(np.uint32), starts[1:]) if len(chunks) else []
-        return pa.RecordBatch.from_arrays([pa.array(chunks.astype(np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())], ["chunk", "cells"])
+        edges = np.searchsorted(cells, np.arange(0, SKETCH_ROWS * ROW_CELLS + 1, CHUNK_CELLS, np.uint32))
+        chunks = np.flatnonzero(np.diff(edges))
+        cells %= np.uint32(CHUNK_CELLS)
+        parts = [cells[edges[chunk]:edges[chunk + 1]].tobytes() for chunk in chunks]
+        return pa.RecordBatch.from_arrays([pa.array(chunks, pa.int32()), pa.array(parts, pa.binary())], ["chunk", "cells"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [np.zeros(0, U)], 0
+        held, n = [np.zeros(0, np.uint32)], 0
         for batch in batches:
             for part in slices(batch, SLICE_BYTES):
                 runs = _windows(*_hashed_words(part.column(0)), width)[2]
-                held += [_cells(runs, row) for row in range(SKETCH_ROWS)]
+                held += [_cells(runs, row).astype(np.uint32) for row in range(SKETCH_ROWS)]
                 n += SKETCH_ROWS * len(runs)
                 if n > HELD_CELLS:
                     yield pack(held)
-                    held, n = held[:1], 0
+                    held, n = [np.zeros(0, np.uint32)], 0
         yield pack(held)
     return fill
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -74,3 +76,23 @@ def test_words_hash_alike_wherever_they_stand():
     assert firsts.tolist() == [0, 2, 2, 2, 3, 6]
     ab, cd = hashes[:2]
     assert ab != cd and hashes.tolist() == [ab, cd, cd, ab, cd, ab]
+
+
+def test_memory_of_a_task_is_bounded():
+    rng = np.random.default_rng(5)
+    texts = pa.array([" ".join(map(str, rng.integers(10_000, 99_999, 400))) for _ in range(8000)])  # 19 MB
+    ids = pa.array(range(len(texts)))
+    kept = pa.array([[]] * len(texts), pa.list_(pa.int64()))
+    sketch = SimpleNamespace(value={})
+    bits = repeated_passages.SKETCH_ROWS * repeated_passages.ROW_CELLS // 8
+    passes = [(repeated_passages._fill_sketch(20), ids, 0), (repeated_passages._name_suspects(sketch, 20), ids, bits),
+              (repeated_passages._cut_later(sketch, 20), kept, bits)]
+    for run, third, held in passes:
+        batch = pa.RecordBatch.from_arrays([texts, ids, third], ["text", "doc_id", "third"])
+        tracemalloc.start()
+        try:
+            for _ in run(iter([batch])):
+                pass
+            assert tracemalloc.get_traced_memory()[1] < held + (50 << 20)
+        finally:
+            tracemalloc.stop()
